@@ -11,7 +11,7 @@ QUERIES = {**{n: getattr(baseline, n) for n in dir(baseline) if not n.startswith
            **{n: getattr(interval, n) for n in dir(interval) if not n.startswith("_")}}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_query_matches_sql(spark, name, scale):
     folder = data_dir(scale)
