@@ -1,0 +1,356 @@
+"""Poisson gradient-boosted trees on one group's rows (NumPy), used inside grouped Spark jobs.
+
+Histogram learner in the style of Chen and Guestrin (2016): second-order Poisson gradients on
+the log scale (hessian damped by ``max_delta_step``), quantile bins, a learned direction for
+missing values, seeded row and column sampling, and node gain and cover. Contributions are
+path-dependent TreeSHAP values (Lundberg, Erion and Lee, 2018) on the log scale: for a leaf with
+unique path features U, feature i in U receives
+
+    v * (o_i - z_i) * sum over S in U minus i of |S|! (|U|-|S|-1)! / |U|! * prod_S o_k * prod_rest z_k
+
+with z the cover fraction and o whether the row satisfies the path's conditions on that feature.
+The sum over S is the coefficient sum of a product of linear factors, evaluated for many leaves
+and rows at once.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+
+
+@dataclass
+class Params:
+    n_trees: int = 500
+    learning_rate: float = 0.05
+    max_depth: int = 5
+    min_child_weight: float = 3.0
+    subsample: float = 0.85
+    colsample: float = 0.85
+    reg_lambda: float = 1.0
+    max_delta_step: float = 0.7
+    max_bins: int = 64
+
+
+class Tree:
+    """Arrays of one tree; ``feature == -1`` marks a leaf."""
+
+    def __init__(self):
+        self.feature, self.threshold, self.default_left = [], [], []
+        self.left, self.right, self.value, self.gain, self.cover = [], [], [], [], []
+
+    def add(self, cover):
+        self.feature.append(-1)
+        self.threshold.append(np.nan)
+        self.default_left.append(True)
+        self.left.append(-1)
+        self.right.append(-1)
+        self.value.append(0.0)
+        self.gain.append(0.0)
+        self.cover.append(cover)
+        return len(self.feature) - 1
+
+    def freeze(self):
+        for k in ("feature", "left", "right"):
+            setattr(self, k, np.asarray(getattr(self, k), dtype=np.int64))
+        for k in ("threshold", "value", "gain", "cover"):
+            setattr(self, k, np.asarray(getattr(self, k), dtype=float))
+        self.default_left = np.asarray(self.default_left, dtype=bool)
+        return self
+
+    def predict(self, X):
+        idx = np.zeros(X.shape[0], dtype=np.int64)
+        while True:
+            f = self.feature[idx]
+            inner = f >= 0
+            if not inner.any():
+                return self.value[idx]
+            rows = np.nonzero(inner)[0]
+            x = X[rows, f[rows]]
+            nd = idx[rows]
+            go_left = np.where(np.isnan(x), self.default_left[nd], x < self.threshold[nd])
+            idx[rows] = np.where(go_left, self.left[nd], self.right[nd])
+
+
+def make_cuts(X, max_bins):
+    cuts = []
+    for j in range(X.shape[1]):
+        v = X[:, j]
+        v = v[~np.isnan(v)]
+        u = np.unique(v)
+        if len(u) <= 1:
+            cuts.append(np.empty(0))
+        elif len(u) <= max_bins:
+            cuts.append((u[:-1] + u[1:]) / 2.0)
+        else:
+            q = np.quantile(v, np.linspace(0.0, 1.0, max_bins + 1)[1:-1])
+            cuts.append(np.unique(q))
+    return cuts
+
+
+class Booster:
+    def __init__(self, params: Params):
+        self.p = params
+        self.trees: list[Tree] = []
+        self.base = 0.0
+        self.n_features = 0
+
+    def _leaf_weight(self, G, H):
+        w = -G / (H + self.p.reg_lambda)
+        if self.p.max_delta_step > 0:
+            w = np.clip(w, -self.p.max_delta_step, self.p.max_delta_step)
+        return w
+
+    def _gain(self, G, H):
+        if self.p.max_delta_step > 0:
+            w = self._leaf_weight(G, H)
+            return -(2.0 * G * w + (H + self.p.reg_lambda) * w * w)
+        return G * G / (H + self.p.reg_lambda)
+
+    def fit(self, X, y, seed: int):
+        p = self.p
+        X = np.asarray(X, float)
+        y = np.asarray(y, float)
+        n, m = X.shape
+        self.n_features = m
+        rng = np.random.default_rng(seed)
+        self.base = float(np.log(max(np.mean(y), 1e-6)))
+        cuts = make_cuts(X, p.max_bins)
+        B = max((len(c) for c in cuts), default=0) + 2
+        miss = B - 1
+        bins = np.empty((n, m), dtype=np.int64)
+        for j, c in enumerate(cuts):
+            b = np.searchsorted(c, X[:, j], side="right")
+            bins[:, j] = np.where(np.isnan(X[:, j]), miss, b)
+        nbins = np.array([len(c) + 1 for c in cuts], dtype=np.int64)
+        splittable = np.array([len(c) > 0 for c in cuts])
+        margin = np.full(n, self.base)
+        for _ in range(p.n_trees):
+            mu = np.exp(margin)
+            g = mu - y
+            h = np.exp(margin + p.max_delta_step) if p.max_delta_step > 0 else mu
+            rows = np.nonzero(rng.random(n) < p.subsample)[0] if p.subsample < 1 else np.arange(n)
+            ncol = max(1, int(round(p.colsample * m)))
+            cols = np.sort(rng.choice(m, size=ncol, replace=False)) if p.colsample < 1 else np.arange(m)
+            cols = cols[splittable[cols]]
+            tree = self._grow(bins, nbins, cuts, g[rows], h[rows], rows, cols, B)
+            self.trees.append(tree)
+            margin += tree.predict(X)
+        return self
+
+    def _grow(self, bins, nbins, cuts, g, h, rows, cols, B):
+        """Grow one tree level by level; all features of a level share one histogram pass."""
+        p = self.p
+        tree = Tree()
+        root = tree.add(float(h.sum()))
+        stats = {root: (float(g.sum()), float(h.sum()))}
+        node_of = np.zeros(len(rows), dtype=np.int64)
+        level = [root]
+        cols = np.asarray(cols, dtype=np.int64)
+        nc = len(cols)
+        if nc == 0:
+            tree.value[root] = float(self._leaf_weight(*stats[root])) * p.learning_rate
+            return tree.freeze()
+        rb = bins[rows][:, cols]
+        nb = nbins[cols]
+        kidx = np.arange(B - 2)
+        valid_k = kidx[None, :] < (nb[:, None] - 1)
+        for _depth in range(p.max_depth):
+            active = [nd for nd in level if stats[nd][1] >= 2 * p.min_child_weight]
+            if not active:
+                break
+            slot = np.full(len(tree.feature), -1, dtype=np.int64)
+            slot[active] = np.arange(len(active))
+            s_of = slot[node_of]
+            mask = s_of >= 0
+            S = len(active)
+            Gn = np.array([stats[nd][0] for nd in active])
+            Hn = np.array([stats[nd][1] for nd in active])
+            parent_gain = self._gain(Gn, Hn)
+            key = ((np.arange(nc)[None, :] * S + s_of[mask][:, None]) * B + rb[mask]).ravel()
+            hg = np.bincount(key, weights=np.repeat(g[mask], nc), minlength=nc * S * B).reshape(nc, S, B)
+            hh = np.bincount(key, weights=np.repeat(h[mask], nc), minlength=nc * S * B).reshape(nc, S, B)
+            GL = np.cumsum(hg[:, :, :B - 2], axis=2)
+            HL = np.cumsum(hh[:, :, :B - 2], axis=2)
+            Gm, Hm = hg[:, :, B - 1:B], hh[:, :, B - 1:B]
+            G0, H0 = Gn[None, :, None], Hn[None, :, None]
+            gains, lefts = [], []
+            for gl, hl in ((GL, HL), (GL + Gm, HL + Hm)):
+                gr, hr = G0 - gl, H0 - hl
+                gain = self._gain(gl, hl) + self._gain(gr, hr) - parent_gain[None, :, None]
+                ok = (hl >= p.min_child_weight) & (hr >= p.min_child_weight) & valid_k[:, None, :]
+                gains.append(np.where(ok, gain, -np.inf))
+                lefts.append((gl, hl))
+            allg = np.stack(gains)  # (2, nc, S, B-2)
+            flat = allg.transpose(2, 0, 1, 3).reshape(S, -1)
+            pick = np.argmax(flat, axis=1)
+            best = flat[np.arange(S), pick]
+            dl_i, f_i, k_i = np.unravel_index(pick, (2, nc, B - 2))
+            nxt = []
+            split_feat = np.full(len(tree.feature) + 2 * S, -1, dtype=np.int64)
+            split_k = np.zeros_like(split_feat)
+            split_dl = np.zeros(len(split_feat), dtype=bool)
+            child_l = np.zeros_like(split_feat)
+            child_r = np.zeros_like(split_feat)
+            for s, nd in enumerate(active):
+                if not np.isfinite(best[s]) or best[s] <= 1e-12:
+                    continue
+                d, fi, k = int(dl_i[s]), int(f_i[s]), int(k_i[s])
+                gl = float(lefts[d][0][fi, s, k])
+                hl = float(lefts[d][1][fi, s, k])
+                gr, hr = Gn[s] - gl, Hn[s] - hl
+                j = int(cols[fi])
+                left, right = tree.add(hl), tree.add(float(hr))
+                tree.feature[nd] = j
+                tree.threshold[nd] = float(cuts[j][k])
+                tree.default_left[nd] = bool(d)
+                tree.left[nd], tree.right[nd] = left, right
+                tree.gain[nd] = float(best[s])
+                stats[left], stats[right] = (gl, hl), (float(gr), float(hr))
+                split_feat[nd], split_k[nd], split_dl[nd] = fi, k, bool(d)
+                child_l[nd], child_r[nd] = left, right
+                nxt += [left, right]
+            if not nxt:
+                break
+            moving = split_feat[node_of] >= 0
+            idx = np.nonzero(moving)[0]
+            nd = node_of[idx]
+            b = rb[idx, split_feat[nd]]
+            go_left = np.where(b == B - 1, split_dl[nd], b <= split_k[nd])
+            node_of[idx] = np.where(go_left, child_l[nd], child_r[nd])
+            level = nxt
+        for nd, (G, H) in stats.items():
+            if tree.feature[nd] == -1:
+                tree.value[nd] = float(self._leaf_weight(G, H)) * p.learning_rate
+        return tree.freeze()
+
+    def predict_margin(self, X):
+        X = np.asarray(X, float)
+        out = np.full(X.shape[0], self.base)
+        for t in self.trees:
+            out += t.predict(X)
+        return out
+
+    def predict(self, X):
+        return np.exp(self.predict_margin(X))
+
+    def gain_importance(self):
+        """Mean split gain per feature over all splits; 0 for unused features."""
+        total = np.zeros(self.n_features)
+        count = np.zeros(self.n_features)
+        for t in self.trees:
+            inner = t.feature >= 0
+            np.add.at(total, t.feature[inner], t.gain[inner])
+            np.add.at(count, t.feature[inner], 1)
+        return np.where(count > 0, total / np.maximum(count, 1), 0.0)
+
+    def shap_values(self, X, chunk: int = 50):
+        """(n, features + 1) contributions on the margin; the last column is the expected value."""
+        X = np.asarray(X, float)
+        n = X.shape[0]
+        phi = np.zeros((n, self.n_features + 1))
+        phi[:, -1] = self.base
+        for start in range(0, len(self.trees), chunk):
+            leaves = []
+            for t in self.trees[start:start + chunk]:
+                leaves += _leaf_paths(t)
+            for leaf_group in _group_by_length(leaves):
+                _add_group(phi, X, leaf_group, self.n_features)
+        return phi
+
+
+def _leaf_paths(t: Tree):
+    """(value, [(feature, z, lo, hi, missing_ok)]) for every leaf, one entry per unique feature."""
+    out = []
+    stack = [(0, {})]
+    while stack:
+        nd, path = stack.pop()
+        f = t.feature[nd]
+        if f < 0:
+            out.append((float(t.value[nd]), list(path.items())))
+            continue
+        for child, is_left in ((t.left[nd], True), (t.right[nd], False)):
+            z, lo, hi, mok = path.get(f, (1.0, -np.inf, np.inf, True))
+            z = z * t.cover[child] / t.cover[nd] if t.cover[nd] > 0 else 0.0
+            if is_left:
+                hi = min(hi, t.threshold[nd])
+            else:
+                lo = max(lo, t.threshold[nd])
+            mok = mok and (bool(t.default_left[nd]) == is_left)
+            new = dict(path)
+            new[f] = (z, lo, hi, mok)
+            stack.append((child, new))
+    return out
+
+
+def _group_by_length(leaves):
+    groups = {}
+    for v, path in leaves:
+        groups.setdefault(len(path), []).append((v, path))
+    return [g for L, g in sorted(groups.items())]
+
+
+def _add_group(phi, X, group, n_features):
+    """Add the contributions of leaves sharing a path length L.
+
+    The Shapley weights |S|!(L-|S|-1)!/L! are Beta integrals, so the weighted coefficient sum
+    equals the integral over t in [0, 1] of prod over k != i of (z_k (1 - t) + o_k t), a
+    polynomial of degree L - 1 that Gauss-Legendre quadrature with ceil(L/2) nodes integrates
+    exactly. Prefix and suffix products give the product over k != i without division.
+    """
+    L = len(group[0][1])
+    v = np.array([g[0] for g in group])
+    if L == 0:
+        phi[:, -1] += v.sum()
+        return
+    F = np.array([[e[0] for e in g[1]] for g in group])
+    z = np.array([[e[1][0] for e in g[1]] for g in group])
+    lo = np.array([[e[1][1] for e in g[1]] for g in group])
+    hi = np.array([[e[1][2] for e in g[1]] for g in group])
+    mok = np.array([[e[1][3] for e in g[1]] for g in group])
+    phi[:, -1] += float((v * np.prod(z, axis=1)).sum())
+    xk = X[:, F]
+    o = np.where(np.isnan(xk), mok[None], (xk >= lo[None]) & (xk < hi[None])).astype(float)
+    nodes, weights = np.polynomial.legendre.leggauss(max(1, (L + 1) // 2))
+    total = np.zeros_like(o)
+    for x, w in zip(nodes, weights):
+        t = (x + 1.0) / 2.0
+        f = z[None] * (1.0 - t) + o * t
+        ones = np.ones(f.shape[:2] + (1,))
+        prefix = np.concatenate([ones, np.cumprod(f, axis=2)[:, :, :-1]], axis=2)
+        suffix = np.concatenate([np.cumprod(f[:, :, ::-1], axis=2)[:, :, ::-1][:, :, 1:], ones], axis=2)
+        total += (w / 2.0) * prefix * suffix
+    contrib = v[None, :, None] * (o - z[None]) * total
+    onehot = np.zeros((F.size, n_features))
+    onehot[np.arange(F.size), F.ravel()] = 1.0
+    phi[:, :n_features] += contrib.reshape(contrib.shape[0], -1) @ onehot
+
+
+FIT_COLUMNS = ["hotel_id", "dataset_used", "purpose", "with_flags", "split_iter", "kind", "stay_date", "lead_time",
+               "y", "pred", "feature_index", "value"]
+
+
+def fit_task(params: Params):
+    """Group function: fit on the group's training rows; predictions, gains and contributions."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        head = pdf.iloc[0]
+        X = np.stack(pdf["x"].to_numpy()).astype(float)
+        y = pdf["y"].to_numpy(float)
+        te = pdf["is_test"].to_numpy(bool)
+        booster = Booster(params).fit(X[~te], y[~te], seed=int(head["split_iter"]))
+        pred = booster.predict(X[te])
+        base = {"hotel_id": head["hotel_id"], "dataset_used": head["dataset_used"], "purpose": head["purpose"],
+                "with_flags": bool(head["with_flags"]), "split_iter": int(head["split_iter"])}
+        parts = [pd.DataFrame({**base, "kind": "pred", "stay_date": pdf["stay_date"].to_numpy()[te],
+                               "lead_time": pdf["lead_time"].to_numpy()[te], "y": y[te], "pred": pred})]
+        if head["purpose"] == "outer":
+            k = X.shape[1]
+            parts.append(pd.DataFrame({**base, "kind": "gain", "feature_index": np.arange(k),
+                                       "value": booster.gain_importance()}))
+            phi = booster.shap_values(X[te])[:, :k]
+            parts.append(pd.DataFrame({**base, "kind": "shap", "feature_index": np.arange(k),
+                                       "value": np.abs(phi).mean(axis=0)}))
+        return pd.concat(parts, ignore_index=True).reindex(columns=FIT_COLUMNS)
+    return run

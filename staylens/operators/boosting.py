@@ -1,0 +1,213 @@
+"""Poisson boosted trees per hotel, fold and dataset, as Spark jobs.
+
+Feature lists, usability checks, fold membership, scoring and metrics are DataFrame operations.
+Each fit is one ``applyInPandas`` group holding the train and test rows of one (hotel, dataset,
+fold, feature set); it returns test predictions, split gains and mean absolute contributions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from staylens.session import ship_package
+
+from staylens.config import EvaluationSettings
+from staylens.functions.boosting_fit import Params, fit_task
+from staylens.functions.glm_fit import PRED_FLOOR
+from staylens.operators.folds import assign_folds
+from staylens.operators.glm import task_partitions
+
+MODEL = "Boosted_Poisson_DBA_Numeric"
+DATASETS = ["full_input", "model_ready"]
+# Candidate features in order; competitor features follow per token, missing flags last.
+BASE_CANDIDATES = ["log_own_price_selected", "dba", "dba_norm_7", "sin_woy", "cos_woy", "sin_month", "cos_month",
+                   "sin_dow", "cos_dow", "comp_count_available"]
+LOG_COMP_PREFIX = "log_comp_price_raw__"
+FLAG_OWN = "own_price_selected_missing"
+
+
+def comp_flag_name(token: Column) -> Column:
+    return F.concat(F.lit("comp_price_raw__"), token, F.lit("_missing"))
+
+
+def dataset_rows(rows: DataFrame, eligible: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
+    """Rows of eligible hotels tagged with each dataset they belong to; 'model_ready' only for
+    hotels where it reaches the minimum size."""
+    r = rows.join(eligible.select("hotel_id"), "hotel_id", "left_semi")
+    names = F.when(F.col("own_price_selected").isNotNull(), F.array(F.lit("full_input"), F.lit("model_ready"))).otherwise(
+        F.array(F.lit("full_input")))
+    r = r.withColumn("dataset_used", F.explode(names))
+    n = r.groupBy("hotel_id", "dataset_used").agg(F.count(F.lit(1)).alias("_n"))
+    ok = n.filter((F.col("dataset_used") == "full_input") | (F.col("_n") >= settings.min_hotel_rows)).drop("_n")
+    return r.join(ok, ["hotel_id", "dataset_used"], "left_semi")
+
+
+def candidate_values(rows: DataFrame) -> DataFrame:
+    """Per row, a map from every candidate feature name to its value (flags included)."""
+    base = F.create_map(*[x for c in BASE_CANDIDATES for x in (F.lit(c), F.col(c).cast("double"))])
+    logs = F.transform_keys("log_comp_price_raw", lambda k, v: F.concat(F.lit(LOG_COMP_PREFIX), k))
+    own_flag = F.create_map(F.lit(FLAG_OWN), F.col(FLAG_OWN).cast("double"))
+    comp_flags = F.transform_keys(F.transform_values("comp_price_raw", lambda k, v: v.isNull().cast("double")),
+                                  lambda k, v: comp_flag_name(k))
+    return rows.withColumn("features", F.map_concat(base, logs.cast("map<string,double>"), own_flag,
+                                                    comp_flags.cast("map<string,double>")))
+
+
+def usable_features(drows: DataFrame) -> DataFrame:
+    """Candidates per (hotel, dataset, with_flags) and whether they vary over the dataset's rows.
+
+    Competitor candidates exist only for tokens with a non-NULL log price in the dataset.
+    """
+    cells = candidate_values(drows).select("hotel_id", "dataset_used", F.explode("features").alias("feature", "value"))
+    stats = cells.groupBy("hotel_id", "dataset_used", "feature").agg(
+        F.count("value").alias("_n"), F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    tokens = stats.filter(F.col("feature").startswith(LOG_COMP_PREFIX) & (F.col("_n") > 0)).select(
+        "hotel_id", "dataset_used", F.expr(f"substring(feature, {len(LOG_COMP_PREFIX) + 1})").alias("token"))
+    base = stats.filter(F.col("feature").isin(*BASE_CANDIDATES)).withColumn(
+        "_order", F.array_position(F.array(*[F.lit(c) for c in BASE_CANDIDATES]), F.col("feature")) * 1000)
+    comp = tokens.select("hotel_id", "dataset_used", F.concat(F.lit(LOG_COMP_PREFIX), "token").alias("feature"), "token")
+    flags = tokens.select("hotel_id", "dataset_used", comp_flag_name(F.col("token")).alias("feature"), "token")
+    comp = comp.join(stats, ["hotel_id", "dataset_used", "feature"]).withColumn("_flag", F.lit(False))
+    flags = flags.join(stats, ["hotel_id", "dataset_used", "feature"]).withColumn("_flag", F.lit(True))
+    own_flag = stats.filter(F.col("feature") == FLAG_OWN).withColumn("_order", F.lit(100000)).withColumn("_flag", F.lit(True))
+    tok_order = F.dense_rank().over(Window.partitionBy("hotel_id", "dataset_used").orderBy("token"))
+    comp = comp.withColumn("_order", F.lit(10000) + tok_order).drop("token")
+    flags = flags.withColumn("_order", F.lit(200000) + tok_order).drop("token")
+    allc = base.withColumn("_flag", F.lit(False)).unionByName(comp).unionByName(own_flag).unionByName(flags)
+    usable = (F.col("_n") > 0) & (F.col("_lo") < F.col("_hi"))
+    without = allc.filter(~F.col("_flag")).withColumn("with_flags", F.lit(False))
+    with_ = allc.withColumn("with_flags", F.lit(True))
+    out = without.unionByName(with_)
+    return out.select("hotel_id", "dataset_used", "with_flags", "feature", usable.alias("usable"), "_order")
+
+
+def tree_features(usable: DataFrame) -> DataFrame:
+    return usable.filter("usable").select("hotel_id", "dataset_used", "with_flags", "feature", "_order")
+
+
+def feature_lists(features: DataFrame) -> DataFrame:
+    """(hotel, dataset, with_flags) -> ordered array of feature names."""
+    return features.groupBy("hotel_id", "dataset_used", "with_flags").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_order", "feature"))), lambda e: e["feature"]).alias("names"))
+
+
+FIT_SCHEMA = ("hotel_id string, dataset_used string, purpose string, with_flags boolean, split_iter int, "
+              "kind string, stay_date date, lead_time int, y double, pred double, feature_index int, value double")
+
+
+def _params(settings: EvaluationSettings) -> Params:
+    b = settings.boosting
+    return Params(n_trees=b.n_trees, learning_rate=b.learning_rate, max_depth=b.max_depth,
+                  min_child_weight=b.min_child_weight, subsample=b.subsample, colsample=b.colsample,
+                  reg_lambda=b.reg_lambda, max_delta_step=b.max_delta_step, max_bins=b.max_bins)
+
+
+def run_fits(tasks: DataFrame, settings: EvaluationSettings) -> DataFrame:
+    """Fit every task group; ``tasks`` holds keys, is_test, x, y, stay_date, lead_time."""
+    ship_package(tasks.sparkSession)
+    keys = ["hotel_id", "dataset_used", "purpose", "with_flags", "split_iter"]
+    tasks = tasks.repartition(task_partitions(tasks), *keys)
+    return tasks.groupBy(*keys).applyInPandas(fit_task(_params(settings)), FIT_SCHEMA)
+
+
+def _vector(names: Column) -> Column:
+    return F.transform(names, lambda f: F.element_at(F.col("features"), f))
+
+
+def selection_tasks(drows: DataFrame, lists: DataFrame, settings: EvaluationSettings) -> DataFrame:
+    """Inner-CV tasks comparing the feature sets with and without flags (when they differ)."""
+    pairs = lists.groupBy("hotel_id", "dataset_used").agg(
+        F.max(F.when(~F.col("with_flags"), F.col("names"))).alias("base"),
+        F.max(F.when(F.col("with_flags"), F.col("names"))).alias("flags"))
+    differ = pairs.filter(F.col("base").isNotNull() & F.col("flags").isNotNull()
+                          & (F.array_sort("base") != F.array_sort("flags")))
+    seed = settings.seeds[0]
+    dates = drows.join(differ.select("hotel_id", "dataset_used"), ["hotel_id", "dataset_used"], "left_semi").select(
+        "hotel_id", "dataset_used", "stay_date").distinct()
+    folds = assign_folds(dates, ["hotel_id", "dataset_used"], F.lit(seed), settings.flag_selection_splits)
+    # The feature map is built before the joins: a join keeps the optimiser from inlining the
+    # map expression into the per-element lookups below, which would rebuild it per element.
+    r = candidate_values(drows).join(folds.withColumnRenamed("fold", "row_fold"), ["hotel_id", "dataset_used", "stay_date"])
+    per = r.groupBy("hotel_id", "dataset_used", "row_fold").agg(F.count(F.lit(1)).alias("n"))
+    per = per.withColumn("_tot", F.sum("n").over(Window.partitionBy("hotel_id", "dataset_used")))
+    ok = per.filter(((F.col("_tot") - F.col("n")) >= settings.inner_min_train) & (F.col("n") >= settings.inner_min_test))
+    ok = ok.select("hotel_id", "dataset_used", F.col("row_fold").alias("fold"))
+    t = r.join(ok, ["hotel_id", "dataset_used"]).join(lists, ["hotel_id", "dataset_used"])
+    return t.select("hotel_id", "dataset_used", F.lit("select").alias("purpose"), "with_flags",
+                    (F.lit(seed * 100) + F.col("fold")).cast("int").alias("split_iter"),
+                    (F.col("row_fold") == F.col("fold")).alias("is_test"), _vector(F.col("names")).alias("x"),
+                    F.col(settings.primary_target).alias("y"), "stay_date", "lead_time")
+
+
+def choose_flags(lists: DataFrame, selection_fits: DataFrame, settings: EvaluationSettings) -> DataFrame:
+    """Per (hotel, dataset): use flags when they cut the inner MAE by more than the margin, or
+    when only they could be scored; equal feature sets skip the test."""
+    p = F.greatest(F.col("pred"), F.lit(PRED_FLOOR))
+    mae = selection_fits.filter(F.col("kind") == "pred").groupBy(
+        "hotel_id", "dataset_used", "with_flags", "split_iter").agg(F.avg(F.abs(F.col("y") - p)).alias("mae"))
+    mean = mae.groupBy("hotel_id", "dataset_used").agg(
+        F.avg(F.when(~F.col("with_flags"), F.col("mae"))).alias("mae_base"),
+        F.avg(F.when(F.col("with_flags"), F.col("mae"))).alias("mae_with_flags"))
+    sets = lists.groupBy("hotel_id", "dataset_used").agg(
+        F.max(F.when(~F.col("with_flags"), F.col("names"))).alias("base_names"),
+        F.max(F.when(F.col("with_flags"), F.col("names"))).alias("flag_names"))
+    out = sets.join(mean, ["hotel_id", "dataset_used"], "left")
+    use = F.coalesce(F.col("mae_with_flags").isNotNull() & (
+        F.col("mae_base").isNull() | (F.col("mae_with_flags") + settings.flag_improvement < F.col("mae_base"))), F.lit(False))
+    out = out.withColumn("missing_flags_used", use)
+    chosen = F.when(F.col("missing_flags_used"), F.col("flag_names")).otherwise(
+        F.coalesce(F.col("base_names"), F.array().cast("array<string>")))
+    return out.select("hotel_id", "dataset_used", "missing_flags_used", "mae_base", "mae_with_flags",
+                      chosen.alias("names"))
+
+
+def outer_tasks(drows: DataFrame, folds: DataFrame, kept: DataFrame, choice: DataFrame,
+                settings: EvaluationSettings) -> DataFrame:
+    """Outer-fold tasks per dataset whose chosen feature set has enough features and rows."""
+    ch = choice.filter(F.size("names") >= settings.min_tree_features).select("hotel_id", "dataset_used", "names",
+                                                                             "missing_flags_used")
+    r = candidate_values(drows).join(folds.select("hotel_id", "seed", "stay_date", F.col("fold").alias("row_fold")),
+                                     ["hotel_id", "stay_date"])
+    per = r.groupBy("hotel_id", "dataset_used", "seed", "row_fold").agg(F.count(F.lit(1)).alias("n"))
+    per = per.withColumn("_tot", F.sum("n").over(Window.partitionBy("hotel_id", "dataset_used", "seed")))
+    per = per.select("hotel_id", "dataset_used", "seed", F.col("row_fold").alias("fold"),
+                     (F.col("_tot") - F.col("n")).alias("train_rows"), F.col("n").alias("test_rows"))
+    ok = per.join(kept.select("hotel_id", "seed", "fold", "split_iter"), ["hotel_id", "seed", "fold"]).filter(
+        (F.col("train_rows") >= settings.min_train) & (F.col("test_rows") >= settings.min_test))
+    ok = ok.join(ch, ["hotel_id", "dataset_used"])
+    t = r.join(ok.select("hotel_id", "dataset_used", "seed", "fold", "split_iter", "names", "missing_flags_used"),
+               ["hotel_id", "dataset_used", "seed"])
+    return t.select("hotel_id", "dataset_used", F.lit("outer").alias("purpose"),
+                    F.col("missing_flags_used").alias("with_flags"), "split_iter",
+                    (F.col("row_fold") == F.col("fold")).alias("is_test"), _vector(F.col("names")).alias("x"),
+                    F.col(settings.primary_target).alias("y"), "stay_date", "lead_time")
+
+
+def boosted_predictions(fits: DataFrame) -> DataFrame:
+    return fits.filter((F.col("purpose") == "outer") & (F.col("kind") == "pred")).select(
+        "hotel_id", "split_iter", "stay_date", "lead_time", F.lit(MODEL).alias("model"), "dataset_used", "y", "pred")
+
+
+def _named(fits: DataFrame, choice: DataFrame, kind: str) -> DataFrame:
+    f = fits.filter((F.col("purpose") == "outer") & (F.col("kind") == kind))
+    names = choice.select("hotel_id", "dataset_used", F.posexplode("names").alias("feature_index", "feature"))
+    return f.join(names, ["hotel_id", "dataset_used", "feature_index"])
+
+
+def gain_importance(fits: DataFrame, choice: DataFrame, split_scheme: str) -> DataFrame:
+    g = _named(fits, choice, "gain")
+    return g.select("hotel_id", F.lit(split_scheme).alias("split_scheme"),
+                    (F.col("split_iter") / 100).cast("int").alias("seed"), (F.col("split_iter") % 100).alias("fold"),
+                    "split_iter", F.lit(MODEL).alias("model"), "dataset_used", "feature",
+                    F.col("value").alias("gain_importance"))
+
+
+def shap_importance(fits: DataFrame, choice: DataFrame, split_scheme: str) -> DataFrame:
+    s = _named(fits, choice, "shap")
+    total = F.sum("value").over(Window.partitionBy("hotel_id", "dataset_used", "split_iter"))
+    return s.select("hotel_id", F.lit(split_scheme).alias("split_scheme"),
+                    (F.col("split_iter") / 100).cast("int").alias("seed"), (F.col("split_iter") % 100).alias("fold"),
+                    "split_iter", F.lit(MODEL).alias("model"), "dataset_used", "feature",
+                    F.col("value").alias("mean_abs_shap"),
+                    F.when(total > 0, F.col("value") / total).alias("shap_share"))

@@ -75,3 +75,62 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
+    """A short hash of the sizes and modification times of ``paths`` and of ``extra`` text, so
+    stored results are reused only for unchanged inputs and settings."""
+    import hashlib
+
+    h = hashlib.sha1(extra.encode())
+    for path in paths:
+        p, fs = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        h.update(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers before a grouped Python job runs.
+
+    Executors import the fit functions by module name. When the package is not installed on
+    them, a zip of it is added to the session once with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    on_path = parent in [os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if not on_path:
+        folder = tempfile.mkdtemp(prefix="staylens-code-")
+        archive = os.path.join(folder, "staylens.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for root, _dirs, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
+    _SHIPPED.add(key)
