@@ -214,3 +214,38 @@ def competitor_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first("comp_price_raw"))
     return wide.select("hotel_id", "stay_date", "decision_date", "lead_time",
                        *[F.col(f"`{t}`").alias(f"comp_price_raw__{t}") for t in tokens])
+
+
+def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile booking lead per active hotel over current
+    reservation-nights (cancellations included), from mergeable quantile sketches."""
+    b = BaselineInputs(spark, data_dir)
+    s = b.settings
+    r = demand.latest_versions(b.src.reservations.join(b.active, "hotel_id", "left_semi"))
+    r = r.filter(F.col("booked_at").isNotNull() & F.col("stay_date").between(F.lit(s.stay_start), F.lit(s.stay_end)))
+    lead = F.datediff("stay_date", F.to_date("booked_at"))
+    agg = r.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("nights"),
+                                    F.percentile_approx(lead, [0.5, 0.9, 0.99], accuracy).alias("_q"))
+    return agg.select("hotel_id", "nights", *[F.col("_q")[i].cast("int").alias(n)
+                                              for i, n in enumerate(["lead_p50", "lead_p90", "lead_p99"])])
+
+
+def approx_distinct_reservations(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct bookings per hotel and stay month (HyperLogLog++, relative error rsd)."""
+    r = read_sources(spark, data_dir).reservations
+    return r.groupBy("hotel_id", F.trunc("stay_date", "month").alias("stay_month")).agg(
+        F.approx_count_distinct("reservation_id", rsd).alias("reservations_approx"))
+
+
+def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure counts per table and reason; failing rows are written to a quarantine folder."""
+    from staylens.operators import validation
+
+    src = read_sources(spark, data_dir)
+    tables = {"reservations": src.reservations, "rate_amounts": src.rate_amounts,
+              "ota_rates": src.ota_rates, "inventories": src.inventories}
+    counts, quarantine, _valid = validation.validate(tables)
+    root = work_path(spark, "quarantine")
+    for name, rows in quarantine.items():
+        write_table(rows, f"{root}/{name}")
+    return counts
