@@ -65,12 +65,16 @@ def live_demand_daily(reservations: DataFrame, active: DataFrame, settings: Inte
         "hotel_id", "stay_date", "decision_date", "lead_time", "gross_bookings", "rooms_pickup")
 
 
-def demand_labels(reservations: DataFrame, active: DataFrame, settings: PanelSettings = PanelSettings()) -> DataFrame:
-    """Gross and net bookings and rooms per hotel, stay date and decision date, leads 0..max."""
+def label_input(reservations: DataFrame, active: DataFrame, settings: PanelSettings = PanelSettings()) -> DataFrame:
+    """Reservation rows that may carry a label: booked_at present, stay in the window, active hotel."""
     r = reservations.filter(
         F.col("booked_at").isNotNull() & F.col("stay_date").between(F.lit(settings.stay_start), F.lit(settings.stay_end)))
-    r = r.join(active, "hotel_id", "left_semi")
-    v = latest_versions(r).filter(F.col("price") > 0)
+    return r.join(active, "hotel_id", "left_semi")
+
+
+def labels_from_versions(versions: DataFrame, settings: PanelSettings = PanelSettings()) -> DataFrame:
+    """Gross and net labels from current versions: positive price, lead 0..max, grouped by day."""
+    v = versions.filter(F.col("price") > 0)
     v = v.withColumn("decision_date", F.to_date("booked_at")).withColumn(
         "lead_time", F.datediff("stay_date", "decision_date"))
     v = v.filter(F.col("lead_time").between(0, settings.max_lead))
@@ -81,3 +85,11 @@ def demand_labels(reservations: DataFrame, active: DataFrame, settings: PanelSet
         F.count_if(live).alias("net_bookings"),
         F.sum(F.when(live, _rooms()).otherwise(F.lit(0).cast("long"))).alias("net_rooms_pickup"),
     ).select(*DEMAND_KEY, "lead_time", "gross_bookings", "gross_rooms_pickup", "net_bookings", "net_rooms_pickup")
+
+
+def demand_labels(reservations: DataFrame, active: DataFrame, settings: PanelSettings = PanelSettings()) -> DataFrame:
+    """Gross and net bookings and rooms per hotel, stay date and decision date, leads 0..max.
+
+    Booking-date and stay filters run before deduplication, the price filter after it.
+    """
+    return labels_from_versions(latest_versions(label_input(reservations, active, settings)), settings)
