@@ -42,10 +42,10 @@ SECONDARY_TARGET = "target_gross_bookings"
 
 
 def write_model_input_text(df: DataFrame, path: str) -> str:
-    """Write model rows as headed CSV; map columns as JSON text."""
+    """Write model rows as headed CSV (quotes escaped by doubling); map columns as JSON text."""
     cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.MapType) else F.col(f.name)
             for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("header", "true").csv(path)
+    df.select(*cols).write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
     return path
 
 
@@ -71,7 +71,7 @@ def read_model_input_text(spark: SparkSession, path: str) -> DataFrame:
 
     A missing primary-target column is an error; a missing secondary target becomes NULL.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"').csv(path)
     present = set(raw.columns)
     if PRIMARY_TARGET not in present:
         raise ValueError(f"model input lacks the column {PRIMARY_TARGET}")
