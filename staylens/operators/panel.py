@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.config import PanelSettings
+from staylens.session import materialize
 from staylens.operators import cleaning, demand, inventory, prices
 
 LABELS = ["gross_bookings", "gross_rooms_pickup", "net_bookings", "net_rooms_pickup"]
@@ -52,23 +53,40 @@ def assemble_baseline_panel(panel: DataFrame, cleaned: DataFrame, own_choice: Da
 
 
 class BaselineParts:
-    """The intermediate tables of one baseline panel build, computed lazily from the sources."""
+    """The intermediate tables of one baseline panel build.
+
+    Tables that several outputs read (scope, scaffold, as-of prices, cleaned series) are stored
+    once below the checkpoint folder, so each is computed a single time per build.
+    """
 
     def __init__(self, reservations, rate_amounts, ota_rates, inventories, active, comp_tokens,
                  settings: PanelSettings = PanelSettings()):
         self.settings = settings
-        self.active = active
-        self.comp_tokens = comp_tokens
-        self.capacity = inventory.inventory_capacity(inventories, active, settings)
-        self.scaffold = inventory.inventory_scaffold(self.capacity, settings.max_lead)
-        self.labels = demand.demand_labels(reservations, active, settings)
-        self.own_asof = prices.own_price_asof(rate_amounts, active, settings)
-        self.comp_asof = prices.competitor_price_asof(ota_rates, comp_tokens, settings)
+        self.active = materialize(active, "active_hotels")
+        self.comp_tokens = materialize(comp_tokens, "compset")
+        self.capacity = inventory.inventory_capacity(inventories, self.active, settings)
+        self.scaffold = materialize(inventory.inventory_scaffold(self.capacity, settings.max_lead), "scaffold")
+        self.labels = demand.demand_labels(reservations, self.active, settings)
+        self.own_asof = materialize(prices.own_price_asof(rate_amounts, self.active, settings), "own_asof")
+        self.comp_asof = prices.competitor_price_asof(ota_rates, self.comp_tokens, settings)
         panel = attach_labels(self.scaffold, self.labels)
         self.demand_panel = panel.join(self.own_asof.select(*KEY, "own_price"), KEY, "left").select(
             *KEY, "total_rooms", *LABELS, "own_price")
-        self.cleaned = cleaning.clean_series(self.scaffold, self.own_asof, self.comp_asof, comp_tokens, settings)
-        self.own_choice = cleaning.select_own_price(self.cleaned)
+        self._cleaned = None
+        self._own_choice = None
+
+    @property
+    def cleaned(self) -> DataFrame:
+        if self._cleaned is None:
+            self._cleaned = materialize(cleaning.clean_series(
+                self.scaffold, self.own_asof, self.comp_asof, self.comp_tokens, self.settings), "cleaned_series")
+        return self._cleaned
+
+    @property
+    def own_choice(self) -> DataFrame:
+        if self._own_choice is None:
+            self._own_choice = cleaning.select_own_price(self.cleaned)
+        return self._own_choice
 
     def baseline_panel(self) -> DataFrame:
         return assemble_baseline_panel(self.demand_panel, self.cleaned, self.own_choice)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from staylens.config import BoostingSettings, EvaluationSettings, PanelSettings
 from staylens.operators import boosting, evaluation, features, folds, glm, results
 from staylens.plans.baseline import BaselineInputs
-from staylens.session import input_fingerprint, path_exists, work_path
+from staylens.session import input_fingerprint, work_path
+from staylens.sources.commit_log import CommitLog
 from staylens.sources.model_input_io import read_model_input_text, write_model_input_text
 from staylens.sources.tables import TABLE_SCHEMAS
 
@@ -37,16 +38,16 @@ def modelling_filter(df: DataFrame, settings: EvaluationSettings, hotels: list[s
 
 
 class Store:
-    """Folder of persisted tables, reused when already complete."""
+    """Folder of persisted stage tables; a table already committed is read instead of rebuilt."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
     def table(self, name: str, build) -> DataFrame:
-        path = f"{self.root}/{name}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            build().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        log = CommitLog(self.spark, f"{self.root}/{name}")
+        if log.latest() is None:
+            log.write_tables({name: build()}, 0)
+        return log.read_latest(name)
 
 
 def run_store(spark: SparkSession, data_dir: str, tag: str, settings) -> Store:
@@ -60,7 +61,7 @@ def load_model_input(spark: SparkSession, data_dir: str, settings: EvaluationSet
     """Model input written as headed text and read back with the declared schema, kept rows only."""
     store = run_store(spark, data_dir, "model-input", PanelSettings())
     path = f"{store.root}/text"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if CommitLog(spark, path).latest() is None:
         b = BaselineInputs(spark, data_dir)
         write_model_input_text(features.model_input(b.parts().baseline_panel()), path)
     out = modelling_filter(read_model_input_text(spark, path), settings, hotels)

@@ -2,7 +2,8 @@
 
 Each job takes the hotel list and its settings as parameters, writes its outputs below an output
 folder (for all hotels together and, where useful, partitioned by hotel), and returns its main
-table. Rerunning a job over the same inputs overwrites its outputs with the same content.
+table. Outputs are committed tables: rerunning a job commits newer snapshots with the same
+content, which readers then see in place of the earlier ones; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -36,23 +37,19 @@ def run_baseline_preprocessing(spark: SparkSession, data_dir: str, output_dir: s
     _require_active(spark, b.src.hotels)
     parts = b.parts()
     panel_df = parts.baseline_panel()
-    write_combined_and_per_hotel(panel_df, output_dir, "baseline_panel")
-    panel = read_back(spark, f"{output_dir}/baseline_panel/all_hotels", panel_df)
+    panel = read_back(spark, write_combined_and_per_hotel(panel_df, output_dir, "baseline_panel")["all_hotels"], panel_df)
     model_df = features.model_input(panel, settings.max_lead)
-    write_combined_and_per_hotel(model_df, output_dir, "model_input")
-    model_rows = read_back(spark, f"{output_dir}/model_input/all_hotels", model_df)
+    model_rows = read_back(spark, write_combined_and_per_hotel(model_df, output_dir, "model_input")["all_hotels"], model_df)
     scope.require_rows(model_rows, "no hotel yields model input")
     write_model_input_text(model_rows, f"{output_dir}/model_input_text")
     write_combined_and_per_hotel(features.model_ready(model_rows), output_dir, "model_ready")
     own_choice = parts.own_choice
     hotel_report = quality.hotel_quality(panel, model_rows, own_choice)
-    write_table(hotel_report, f"{output_dir}/hotel_quality")
-    hotel_report = spark.read.parquet(f"{output_dir}/hotel_quality")
+    hotel_report = read_back(spark, write_table(hotel_report, f"{output_dir}/hotel_quality"), hotel_report)
     write_table(quality.lead_time_quality(model_rows), f"{output_dir}/lead_time_quality")
     write_table(quality.compset_row_coverage(model_rows, b.comp_map), f"{output_dir}/compset_row_coverage")
     coverage = quality.compset_competitor_coverage(model_rows, b.comp_tokens)
-    write_table(coverage, f"{output_dir}/compset_competitor_coverage")
-    coverage = spark.read.parquet(f"{output_dir}/compset_competitor_coverage")
+    coverage = read_back(spark, write_table(coverage, f"{output_dir}/compset_competitor_coverage"), coverage)
     write_table(quality.compset_reason_summary(coverage), f"{output_dir}/compset_reason_summary")
     write_table(quality.portfolio_quality(hotel_report, model_rows, settings), f"{output_dir}/portfolio_quality")
     write_table(quality.sample_per_hotel(model_rows), f"{output_dir}/sample_per_hotel")
@@ -72,21 +69,18 @@ def run_interval_features(spark: SparkSession, data_dir: str, output_dir: str,
     _require_active(spark, i.src.hotels)
     parts = i.parts()
     long_df = parts.panel()
-    write_combined_and_per_hotel(long_df, output_dir, "interval_panel")
-    long = read_back(spark, f"{output_dir}/interval_panel/all_hotels", long_df)
+    long = read_back(spark, write_combined_and_per_hotel(long_df, output_dir, "interval_panel")["all_hotels"], long_df)
     scope.require_rows(long, "no hotel yields panel rows")
     wide_h = horizon.lead_time_pivot(long, settings.max_lead, with_horizon=True)
-    write_table(wide_h, f"{output_dir}/_wide_with_horizon")
-    wide_h = spark.read.parquet(f"{output_dir}/_wide_with_horizon")
+    wide_h = read_back(spark, write_table(wide_h, f"{output_dir}/_wide_with_horizon"), wide_h)
     wide = wide_h.select(*horizon.PIVOT_COLUMNS)
     write_combined_and_per_hotel(wide, output_dir, "lead_time_pivot")
     feats = horizon.feature_table(wide_h, settings.max_lead)
-    write_combined_and_per_hotel(feats, output_dir, "features")
+    feats_path = write_combined_and_per_hotel(feats, output_dir, "features")["all_hotels"]
     summary = horizon.interval_hotel_summary(long, wide, parts.comp)
-    write_table(summary, f"{output_dir}/hotel_summary")
-    summary = spark.read.parquet(f"{output_dir}/hotel_summary")
+    summary = read_back(spark, write_table(summary, f"{output_dir}/hotel_summary"), summary)
     write_table(horizon.interval_portfolio_summary(summary), f"{output_dir}/portfolio_summary")
-    return read_back(spark, f"{output_dir}/features/all_hotels", feats)
+    return read_back(spark, feats_path, feats)
 
 
 def interval_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +123,8 @@ def run_model_evaluation(spark: SparkSession, model_input_path: str, output_dir:
         "top_coefficients": results.top_coefficients(coef),
         "top_price_coefficients": results.top_coefficients(coef, price_only=True),
     })
-    for name, df in tables.items():
-        write_table(df, f"{output_dir}/{name}")
-    return spark.read.parquet(f"{output_dir}/holdout_evaluation")
+    paths = {name: write_table(df, f"{output_dir}/{name}") for name, df in tables.items()}
+    return read_back(spark, paths["holdout_evaluation"], holdout)
 
 
 def demand_model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ DEFAULT_CONF = {
     # Broadcast a join side only when its measured size is under this bound.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -134,3 +133,17 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, parent))
         sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df, name: str):
+    """Write ``df`` below the checkpoint folder and return the stored table.
+
+    Used for intermediates that several branches of a plan read: Spark would otherwise
+    recompute them once per branch (branches prune columns differently, so their exchanges are
+    not reused). The stored copy also cuts the lineage, so a lost executor does not trigger a
+    recomputation from the sources.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -42,11 +42,13 @@ SECONDARY_TARGET = "target_gross_bookings"
 
 
 def write_model_input_text(df: DataFrame, path: str) -> str:
-    """Write model rows as headed CSV (quotes escaped by doubling); map columns as JSON text."""
+    """Commit model rows as headed CSV (quotes escaped by doubling) at ``path``; map columns as
+    JSON text. Returns the snapshot folder."""
+    from staylens.sources.sinks import write_table
+
     cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.MapType) else F.col(f.name)
             for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
-    return path
+    return write_table(df.select(*cols), path, fmt="csv")
 
 
 def _finite(c):
@@ -67,11 +69,15 @@ def _convert(name: str, dtype: T.DataType):
 
 
 def read_model_input_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed model-input text with the declared schema.
+    """Read headed model-input text with the declared schema (a committed table or a folder of
+    CSV files).
 
     A missing primary-target column is an error; a missing secondary target becomes NULL.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"').csv(path)
+    from staylens.sources.sinks import current_snapshot
+
+    raw = spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"').csv(
+        current_snapshot(spark, path))
     present = set(raw.columns)
     if PRIMARY_TARGET not in present:
         raise ValueError(f"model input lacks the column {PRIMARY_TARGET}")

@@ -1,33 +1,54 @@
-"""Writers of job outputs: one table for all hotels, and per-hotel partitions."""
+"""Writers of job outputs: one table for all hotels, and per-hotel partitions.
+
+Every output folder is a committed table (see ``commit_log``): a run writes a fresh snapshot and
+commits it, and readers resolve the newest committed snapshot. A rerun therefore replaces the
+output as a whole without deleting or overwriting files in place.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.sources.commit_log import CommitLog
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
-                mode: str = "overwrite") -> str:
-    """Write ``df`` to ``path``; with ``partition_by`` one folder per key value.
 
-    Dynamic partition overwrite (the session default) replaces only the partitions present in
-    ``df``, so rewriting some hotels leaves the others untouched.
-    """
-    writer = df.write.mode(mode).format(fmt)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Commit ``df`` as the new content of the table at ``path``; returns the snapshot folder."""
+    log = CommitLog(df.sparkSession, path)
+    tag = log.begin(len(log.commit_names()))
+    data = f"{log.root}/data/{tag}/table"
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.option("header", "true").option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
+    writer.save(data)
+    log.commit(tag, len(log.commit_names()), {"table": data}, format=fmt)
+    return data
+
+
+def current_snapshot(spark: SparkSession, path: str) -> str:
+    """The data folder of the newest committed snapshot at ``path`` (``path`` itself when it is a
+    plain folder of files)."""
+    log = CommitLog(spark, path)
+    latest = log.latest()
+    return latest["paths"]["table"] if latest else path
+
+
+def read_table_output(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    data = current_snapshot(spark, path)
+    reader = spark.read if like is None else spark.read.schema(like.schema)
+    df = reader.parquet(data)
+    return df if like is None else df.select(*like.columns)
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Read a written table with the schema of ``like`` and its column order."""
+    """Read a written snapshot folder with the schema of ``like`` and its column order."""
     return spark.read.schema(like.schema).format(fmt).load(path).select(*like.columns)
 
 
 def write_combined_and_per_hotel(df: DataFrame, root: str, name: str) -> dict[str, str]:
-    """Write ``df`` once for all hotels and once partitioned by ``hotel_id``."""
+    """Commit ``df`` once for all hotels and once partitioned by ``hotel_id``."""
     combined = write_table(df, f"{root}/{name}/all_hotels")
     per_hotel = write_table(df, f"{root}/{name}/by_hotel", partition_by=["hotel_id"])
     return {"all_hotels": combined, "by_hotel": per_hotel}

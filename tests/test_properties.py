@@ -5,9 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.config import PanelSettings
-from staylens.operators import prices, scope
-from staylens.operators.panel import BaselineParts
+from staylens.operators import prices
 from staylens.plans import baseline, interval
 from staylens.plans.baseline import BaselineInputs
 from tests.compare import norm
