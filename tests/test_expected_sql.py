@@ -3,7 +3,7 @@
 import pytest
 
 from staylens.plans import baseline, interval
-from staylens.plans.reference_sql import reference_sql, reference_sql_names
+from staylens.plans.expected_sql import expected_sql, expected_sql_names
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -12,7 +12,7 @@ QUERIES = {**{n: getattr(baseline, n) for n in dir(baseline) if not n.startswith
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", expected_sql_names())
 def test_query_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    assert_same(QUERIES[name](spark, folder), reference_sql(name), folder)
+    assert_same(QUERIES[name](spark, folder), expected_sql(name), folder)
