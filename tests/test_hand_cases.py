@@ -163,3 +163,12 @@ def test_competitor_token_collision_takes_smallest_id(spark):
     folder = write_tables(spark, {"hotels": [hotel(competitors=["c 1", "C-1"])], "ota_rates": comp})
     got = {r["lead_time"]: r["comp_price_raw"] for r in baseline.competitor_price_asof(spark, folder).collect()}
     assert set(got.values()) == {110.0}  # "C-1" sorts before "c 1"
+
+
+def test_competitor_pivot_has_one_column_per_token(spark):
+    comp = [quote(110.0, ts(S - days(9)), hotel_id="C-1"), quote(95.0, ts(S - days(3)), hotel_id="Ghost Inn")]
+    folder = write_tables(spark, {"hotels": [hotel(competitors=["C-1", "Ghost Inn"])], "ota_rates": comp})
+    wide = baseline.competitor_pivot(spark, folder)
+    assert wide.columns[4:] == ["comp_price_raw__c_1", "comp_price_raw__ghost_inn"]
+    got = {r["lead_time"]: (r["comp_price_raw__c_1"], r["comp_price_raw__ghost_inn"]) for r in wide.collect()}
+    assert got[7] == (110.0, None) and got[3] == (110.0, 95.0) and len(got) == 8
