@@ -130,23 +130,31 @@ def dispersion(y) -> float:
     return float(min(max((v - m) / max(m * m, 1e-9), 1e-6), 10.0))
 
 
-def inner_grid_task(alphas):
-    """Group function: fit each penalty on the inner training rows, MAE on the inner test rows."""
+def inner_grid_task(alphas, n_folds: int, min_train: int, min_test: int):
+    """Group function over one run's outer training rows: for each inner fold with enough
+    training and test rows, fit every penalty on the other folds and score MAE on the fold."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         X = np.column_stack([np.ones(len(pdf)), np.stack(pdf["x"].to_numpy())])
         y = pdf["y"].to_numpy(float)
-        te = pdf["is_inner_test"].to_numpy(bool)
+        inner = pdf["row_inner"].to_numpy()
         family = pdf["family"].iloc[0]
-        a = dispersion(y[~te]) if family == "negbin" else None
-        out, beta = [], None
-        for alpha in sorted(alphas, reverse=True):
-            beta = fit(X[~te], y[~te], family, alpha, a, beta0=beta)
-            pred = np.maximum(np.exp(np.clip(X[te] @ beta, -30, 30)), PRED_FLOOR)
-            out.append((alpha, float(np.mean(np.abs(y[te] - pred)))))
+        folds, out_alpha, out_mae = [], [], []
+        for f in range(1, n_folds + 1):
+            te = inner == f
+            if te.sum() < min_test or (~te).sum() < min_train:
+                continue
+            a = dispersion(y[~te]) if family == "negbin" else None
+            beta = None
+            for alpha in sorted(alphas, reverse=True):
+                beta = fit(X[~te], y[~te], family, alpha, a, beta0=beta)
+                pred = np.maximum(np.exp(np.clip(X[te] @ beta, -30, 30)), PRED_FLOOR)
+                folds.append(f)
+                out_alpha.append(alpha)
+                out_mae.append(float(np.mean(np.abs(y[te] - pred))))
         head = pdf.iloc[0]
         return pd.DataFrame({"hotel_id": head["hotel_id"], "split_iter": int(head["split_iter"]), "family": family,
-                             "inner_fold": int(head["inner_fold"]), "alpha": [o[0] for o in out],
-                             "mae": [o[1] for o in out]})
+                             "inner_fold": pd.Series(folds, dtype="int64"), "alpha": pd.Series(out_alpha, dtype=float),
+                             "mae": pd.Series(out_mae, dtype=float)})
     return run
 
 

@@ -122,16 +122,15 @@ def select_penalty(cc: DataFrame, runs: DataFrame, settings: EvaluationSettings
     dates = dates.withColumn("_iseed", inner_seed)
     inner = assign_folds(dates, ["hotel_id", "split_iter", "family"], F.col("_iseed"), settings.inner_splits)
     inner = inner.select("hotel_id", "split_iter", "family", "stay_date", F.col("fold").alias("row_inner"))
-    t = train.join(inner, ["hotel_id", "split_iter", "family", "stay_date"])
-    per = t.groupBy("hotel_id", "split_iter", "family", "row_inner").agg(F.count(F.lit(1)).alias("n"))
-    per = per.withColumn("_tot", F.sum("n").over(Window.partitionBy("hotel_id", "split_iter", "family")))
-    ok = per.filter(((F.col("_tot") - F.col("n")) >= settings.inner_min_train) & (F.col("n") >= settings.inner_min_test))
-    ok = ok.select("hotel_id", "split_iter", "family", F.col("row_inner").alias("inner_fold"))
-    tasks = t.join(ok, ["hotel_id", "split_iter", "family"]).withColumn("is_inner_test", F.col("row_inner") == F.col("inner_fold"))
-    tasks = tasks.select("hotel_id", "split_iter", "family", "inner_fold", "x", "y", "is_inner_test")
-    keys = ["hotel_id", "split_iter", "family", "inner_fold"]
+    # One group per run and family holds its outer training rows once; the group function loops
+    # over the inner folds (skipping those under the minimum sizes) and the penalty grid.
+    tasks = train.join(inner, ["hotel_id", "split_iter", "family", "stay_date"]).select(
+        "hotel_id", "split_iter", "family", "row_inner", "x", "y")
+    keys = ["hotel_id", "split_iter", "family"]
     tasks = tasks.repartition(task_partitions(tasks), *keys)
-    scores = tasks.groupBy(*keys).applyInPandas(glm_fit.inner_grid_task(list(settings.alphas)), INNER_SCHEMA)
+    fn = glm_fit.inner_grid_task(list(settings.alphas), settings.inner_splits, settings.inner_min_train,
+                                 settings.inner_min_test)
+    scores = tasks.groupBy(*keys).applyInPandas(fn, INNER_SCHEMA)
     mean = scores.groupBy("hotel_id", "split_iter", "family", "alpha").agg(F.avg("mae").alias("mae"))
     best = mean.groupBy("hotel_id", "split_iter", "family").agg(F.min(F.struct("mae", "alpha")).alias("b"))
     all_runs = runs.select("hotel_id", "split_iter").withColumn("family", F.explode(F.array(*[F.lit(f) for f in FAMILIES])))
