@@ -49,6 +49,15 @@ def sort_key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+def close(x, y) -> bool:
+    """Equal, with floats compared to a relative tolerance (summation order differs)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
 def assert_same(df, sql: str, folder: str, digits: int = 6):
     scols, srows = spark_rows(df)
     dcols, drows = duckdb_rows(sql, folder)
@@ -57,4 +66,4 @@ def assert_same(df, sql: str, folder: str, digits: int = 6):
     b = sorted((tuple(norm(x, digits) for x in r) for r in drows), key=sort_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
-        assert x == y, f"row {i} differs:\n spark {x}\n sql   {y}"
+        assert close(x, y), f"row {i} differs:\n spark {x}\n sql   {y}"
