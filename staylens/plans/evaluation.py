@@ -241,7 +241,10 @@ def load_model_input_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grouped_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).folds
+    """Folds of every hotel's modelling rows (the evaluation itself uses those of hotels large
+    enough to model)."""
+    r = _run(spark, data_dir)
+    return folds.grouped_folds(r.rows, r.settings)
 
 
 def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:

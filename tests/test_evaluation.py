@@ -95,3 +95,12 @@ def test_holdout_has_every_model_and_consistent_metrics(run):
         assert row.test_rows == len(p)
         assert np.isclose(row.mae, np.mean(np.abs(p.y - np.maximum(p.pred, 1e-9))))
     assert (h.own_price_selected_type == "bar").all()
+
+
+def test_folds_cover_small_hotels_too(run):
+    from staylens.operators import folds
+
+    r, _ = run
+    all_folds = folds.grouped_folds(r.rows, r.settings)
+    assert {x[0] for x in all_folds.select("hotel_id").distinct().collect()} == {"A", "B"}
+    assert all_folds.filter("hotel_id = 'B'").count() == 10  # 10 stays x 1 seed
