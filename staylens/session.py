@@ -43,21 +43,25 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    It is read from ``spark.checkpoint.dir``. Only a local session without one gets a fresh
-    folder of its own; a cluster session without one is a configuration error.
+    It is read from ``spark.checkpoint.dir`` (the configured base folder, so that a restarted
+    application finds the stages an earlier one finished), else from the context's checkpoint
+    folder. Only a local session without either gets a fresh folder of its own; a cluster
+    session without one is a configuration error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
+            sc.setCheckpointDir(configured)
+        return configured
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="staylens-ckpt-")
     sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
-    return sc.getCheckpointDir() or root
+    return root
 
 
 def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
