@@ -74,9 +74,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one source table from ``<base_dir>/<name>.parquet`` (a file or a folder)."""
+    """Read one source table from ``<base_dir>/<name>.parquet`` (a file or a folder).
+
+    The declared schema is given to the reader, so planning does not read file footers to infer
+    one; columns a file lacks come back as NULL.
+    """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    return conform(spark.read.parquet(path), TABLE_SCHEMAS[name])
+    return conform(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), TABLE_SCHEMAS[name])
 
 
 @dataclass(frozen=True)
