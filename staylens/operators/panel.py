@@ -62,8 +62,9 @@ class BaselineParts:
     def __init__(self, reservations, rate_amounts, ota_rates, inventories, active, comp_tokens,
                  settings: PanelSettings = PanelSettings()):
         self.settings = settings
-        self.active = materialize(active, "active_hotels")
-        self.comp_tokens = materialize(comp_tokens, "compset")
+        # The hotel-level tables (one row per property or compset edge) are cheap to recompute.
+        self.active = active
+        self.comp_tokens = comp_tokens
         self.capacity = inventory.inventory_capacity(inventories, self.active, settings)
         self.scaffold = materialize(inventory.inventory_scaffold(self.capacity, settings.max_lead), "scaffold")
         self.labels = demand.demand_labels(reservations, self.active, settings)
