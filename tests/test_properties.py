@@ -85,3 +85,24 @@ def test_approximate_sketches_are_within_bounds(spark, folder):
     assert j.filter(F.abs(F.col("reservations_approx") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
     bounds = baseline.approx_price_clip_bounds(spark, folder)
     assert bounds.filter("lower_bound > upper_bound").count() == 0
+
+
+def test_approximate_lead_quantiles_are_near_their_exact_ranks(spark, folder):
+    from staylens.operators import demand
+
+    b = BaselineInputs(spark, folder)
+    s = b.settings
+    v = demand.latest_versions(b.src.reservations.join(b.active, "hotel_id", "left_semi"))
+    v = v.filter(F.col("booked_at").isNotNull() & F.col("stay_date").between(F.lit(s.stay_start), F.lit(s.stay_end)))
+    leads = v.select("hotel_id", F.datediff("stay_date", F.to_date("booked_at")).alias("lead")).toPandas()
+    approx = {r["hotel_id"]: r for r in baseline.approx_lead_time_quantiles(spark, folder).collect()}
+    assert set(approx) == set(leads.hotel_id)
+    for hotel, grp in leads.groupby("hotel_id"):
+        values = sorted(grp.lead)
+        n = len(values)
+        row = approx[hotel]
+        assert row["nights"] == n
+        for q, col in ((0.5, "lead_p50"), (0.9, "lead_p90"), (0.99, "lead_p99")):
+            target = q * (n - 1)
+            ranks = [i for i, x in enumerate(values) if x == row[col]]
+            assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n + 1e-9, (hotel, col)
