@@ -18,7 +18,7 @@ from staylens.plans.evaluation import QUERY_SETTINGS, EvaluationRun, Store, mode
 from staylens.plans.interval import IntervalInputs
 from staylens.session import work_path
 from staylens.sources.model_input_io import read_model_input_text, write_model_input_text
-from staylens.sources.sinks import read_back, write_combined_and_per_hotel, write_table
+from staylens.sources.sinks import PANEL_ORDER, read_back, write_combined_and_per_hotel, write_table
 
 
 def _require_active(spark: SparkSession, hotels: DataFrame) -> None:
@@ -45,14 +45,16 @@ def run_baseline_preprocessing(spark: SparkSession, data_dir: str, output_dir: s
     write_combined_and_per_hotel(features.model_ready(model_rows), output_dir, "model_ready")
     own_choice = parts.own_choice
     hotel_report = quality.hotel_quality(panel, model_rows, own_choice)
-    hotel_report = read_back(spark, write_table(hotel_report, f"{output_dir}/hotel_quality"), hotel_report)
-    write_table(quality.lead_time_quality(model_rows), f"{output_dir}/lead_time_quality")
+    hotel_report = read_back(spark, write_table(hotel_report, f"{output_dir}/hotel_quality",
+                                                sort_by=["hotel_id"]), hotel_report)
+    write_table(quality.lead_time_quality(model_rows), f"{output_dir}/lead_time_quality",
+                sort_by=["hotel_id", "lead_time"])
     write_table(quality.compset_row_coverage(model_rows, b.comp_map), f"{output_dir}/compset_row_coverage")
     coverage = quality.compset_competitor_coverage(model_rows, b.comp_tokens)
     coverage = read_back(spark, write_table(coverage, f"{output_dir}/compset_competitor_coverage"), coverage)
     write_table(quality.compset_reason_summary(coverage), f"{output_dir}/compset_reason_summary")
     write_table(quality.portfolio_quality(hotel_report, model_rows, settings), f"{output_dir}/portfolio_quality")
-    write_table(quality.sample_per_hotel(model_rows), f"{output_dir}/sample_per_hotel")
+    write_table(quality.sample_per_hotel(model_rows), f"{output_dir}/sample_per_hotel", sort_by=PANEL_ORDER)
     return model_rows
 
 
@@ -112,7 +114,7 @@ def run_model_evaluation(spark: SparkSession, model_input_path: str, output_dir:
     shap = results.shap_summary(run.shap())
     tables.update({
         "portfolio_by_split": by_split,
-        "model_leaderboard": results.model_leaderboard(by_split),
+        "model_leaderboard": results.model_leaderboard(by_split).orderBy("weighted_mae", "model", "dataset_used"),
         "model_vs_baseline": results.model_vs_baseline(holdout),
         "best_model": results.best_model(holdout),
         "gain_summary": results.gain_summary(run.gain()),

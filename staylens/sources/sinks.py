@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.sources.commit_log import CommitLog
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Commit ``df`` as the new content of the table at ``path``; returns the snapshot folder."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+                sort_by: list[str] | None = None) -> str:
+    """Commit ``df`` as the new content of the table at ``path``; returns the snapshot folder.
+
+    ``sort_by`` orders rows within each written file (no global sort, so no extra shuffle).
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     log = CommitLog(df.sparkSession, path)
     tag = log.begin(len(log.commit_names()))
     data = f"{log.root}/data/{tag}/table"
@@ -47,8 +53,14 @@ def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parqu
     return spark.read.schema(like.schema).format(fmt).load(path).select(*like.columns)
 
 
-def write_combined_and_per_hotel(df: DataFrame, root: str, name: str) -> dict[str, str]:
-    """Commit ``df`` once for all hotels and once partitioned by ``hotel_id``."""
-    combined = write_table(df, f"{root}/{name}/all_hotels")
-    per_hotel = write_table(df, f"{root}/{name}/by_hotel", partition_by=["hotel_id"])
+PANEL_ORDER = ["hotel_id", "stay_date", "decision_date"]
+
+
+def write_combined_and_per_hotel(df: DataFrame, root: str, name: str,
+                                 sort_by: list[str] | None = None) -> dict[str, str]:
+    """Commit ``df`` once for all hotels and once partitioned by ``hotel_id``; rows of each file
+    are ordered by ``sort_by`` (hotel, stay and decision date by default, when present)."""
+    order = sort_by if sort_by is not None else [c for c in PANEL_ORDER if c in df.columns]
+    combined = write_table(df, f"{root}/{name}/all_hotels", sort_by=order)
+    per_hotel = write_table(df, f"{root}/{name}/by_hotel", partition_by=["hotel_id"], sort_by=order)
     return {"all_hotels": combined, "by_hotel": per_hotel}
