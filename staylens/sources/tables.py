@@ -97,3 +97,9 @@ class Sources:
 def read_sources(spark: SparkSession, base_dir: str) -> Sources:
     """Read all five source tables from one folder."""
     return Sources(**{name: read_table(spark, base_dir, name) for name in TABLE_SCHEMAS})
+
+
+def sources_from_frames(frames: dict[str, DataFrame]) -> Sources:
+    """Sources from DataFrames read any other way (JDBC with partition bounds, CSV, a lakehouse
+    table...), each conformed to the declared schema; absent columns become NULL."""
+    return Sources(**{name: conform(frames[name], schema) for name, schema in TABLE_SCHEMAS.items()})

@@ -102,3 +102,18 @@ def test_stream_with_restart_equals_batch(spark, kind):
             "recursiveFileLookup", "true").parquet(f"{root}/source")
         job.start(source, f"{root}/checkpoint").awaitTermination()
     assert rows(job.current(), expect.columns) == rows(expect)
+
+
+def test_sources_from_text_files_give_the_same_labels(spark):
+    from staylens.operators import demand, scope
+    from staylens.sources import sources_from_frames
+
+    src = read_sources(spark, data_dir("sf0.001"))
+    folder = fresh()
+    frames = {}
+    for name in ("hotels", "reservations", "rate_amounts", "ota_rates", "inventories"):
+        getattr(src, name).write.option("header", "true").option("escape", '"').csv(f"{folder}/{name}")
+        frames[name] = spark.read.option("header", "true").option("escape", '"').csv(f"{folder}/{name}")
+    csv = sources_from_frames(frames)
+    got = demand.demand_labels(csv.reservations, scope.active_ids(csv.hotels))
+    assert rows(got) == rows(baseline.demand_labels(spark, data_dir("sf0.001")))
