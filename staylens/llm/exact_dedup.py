@@ -38,7 +38,8 @@ class DigestIndex:
     def add(self, groups: DataFrame) -> None:
         """Append the digests the index lacks. Adding the same rows again changes nothing."""
         new = groups.join(self.spark.table(self.table).select("digest").hint("merge"), "digest", "left_anti")
-        (new.select("digest", "keep_id").repartition(self.buckets, "digest")
+        # Spark puts a row into the bucket of this number; one task for each bucket makes one file.
+        (new.select("digest", "keep_id").repartition(F.pmod(F.hash("digest"), F.lit(self.buckets)))
             .write.mode("append").format("parquet").bucketBy(self.buckets, "digest").sortBy("digest")
             .option("path", self.path).saveAsTable(self.table))
 
