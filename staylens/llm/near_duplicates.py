@@ -34,6 +34,7 @@ THRESHOLD_PERCENT = 75
 #: At most so many shingles get a rank by frequency; it bounds what every task is sent to 2 MB.
 RANKED_SHINGLES = 1 << 17
 MOST_MATCHES = 8
+COMPARISON_COST = 4
 BITMAP_BITS = 1 << 24
 SET_KEY = {"n": "bigint", "print_a": "bigint", "print_b": "bigint"}
 
@@ -46,7 +47,7 @@ def frequent_shingles(docs: DataFrame, most: int = RANKED_SHINGLES) -> np.ndarra
     """
     def repeated(texts: pa.Array) -> dict[str, object]:
         shingles, counts = np.unique(shingle_sets(texts)[0], return_counts=True)
-        often = counts > 2
+        often = counts > 1
         return {"found": _lists([shingles[often]] + [shingles[:0]] * (len(texts) - 1)),
                 "times": _lists([counts[often].astype(np.int64)] + [counts[:0].astype(np.int64)] * (len(texts) - 1))}
 
@@ -64,14 +65,15 @@ def _prefix(rare: np.ndarray, frequent: np.ndarray, cost: np.ndarray, percent: i
     """The rare and the frequent shingles in the prefix of one set, and its number of required matches.
 
     ``frequent`` comes in the global order, and ``cost`` estimates how many documents hold each of
-    them. Of all documents that hold any prefix shingle, at most one in k holds k of them.
+    them: so many rows are read for it. Of the documents met this way at most one in k holds k of
+    the prefix shingles; only those go on, at COMPARISON_COST times the cost of a row.
     """
     size = len(rare) + len(frequent)
     base = size - ceil(percent * size / 100)
     if base < len(rare) or not size:
         return rare[: base + 1], frequent[:0], 1
     sums = np.concatenate([[0], np.cumsum(cost)]) + len(rare)
-    best = min(range(1, min(MOST_MATCHES, size - base) + 1), key=lambda k: sums[base + k - len(rare)] / k)
+    best = min(range(1, min(MOST_MATCHES, size - base) + 1), key=lambda k: sums[base + k - len(rare)] * (1 + COMPARISON_COST / k))
     return rare, frequent[: base + best - len(rare)], best
 
 
@@ -171,7 +173,6 @@ def _likely(pairs: DataFrame, percent: int) -> DataFrame:
     counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), *[F.first(c).alias(c) for c in sizes])
     return counted.where(
         (F.col("shared") >= F.least("a_matches", "b_matches"))
-        & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
         & ((100 + percent) * (F.col("shared") + F.greatest("a_rest", "b_rest")) >= percent * (F.col("a_n") + F.col("b_n")))
     ).select("a", "b")
 
@@ -182,22 +183,27 @@ def link_classes(docs: DataFrame, classes: DataFrame, percent: int, rounds: int)
     rare = held.select("class", "n", "matches", "rest", F.explode("rare").alias("shingle"))
     # Only rare shingles are counted in windows; a frequent one may stand in a third of all documents.
     holders = rare.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("holders > 1").drop("holders")
-    shared = materialize(holders.unionByName(held.select("class", "n", "matches", "rest", F.explode("frequent").alias("shingle"))), "shared-shingles")
+    held = materialize(holders.unionByName(held.select("class", "n", "matches", "rest", F.explode("frequent").alias("shingle"))), "shared-shingles")
+    # The text that others were copied from has few shingles of its own: the best one to compare with.
+    central = held.groupBy("class").agg((F.count(F.lit(1)) / F.first(F.col("n") - F.col("rest"))).alias("central"))
+    shared = materialize(held.join(central, "class"), "weighted-shingles")
 
     links = components = None
     for step in range(rounds + 1):
         rows = shared.withColumn("component", F.col("class")) if components is None else shared.join(
             components.select(F.col("node").alias("class"), "component"), "class", "left").withColumn("component", F.coalesce("component", "class"))
         side = lambda name: F.struct(*[F.col(c).alias(f"{name}_{c}" if c != "class" else name) for c in ("class", "component", "n", "matches", "rest")])
-        one = F.min_by(side("b"), F.xxhash64("class", F.lit(step)))
+        one = F.max_by(side("b"), F.struct(F.col("central") if step % 2 == 0 else F.lit(0.0), F.xxhash64("class", F.lit(step))))
         across = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), one.alias("y")).where("low < high")
+        # Sets of too different sizes are never similar, and many texts hold a small part of another.
+        apart = (F.col("x.a_component") != F.col("y.b_component")) & (
+            100 * F.least("x.a_n", "y.b_n") >= percent * F.greatest("x.a_n", "y.b_n"))
         if step < rounds:
-            pairs = rows.select("shingle", side("a").alias("x")).join(across, "shingle")
+            pairs = rows.select("shingle", side("a").alias("x")).join(across, "shingle").where(apart)
         else:  # what is left: every pair of classes in different components
             left = materialize(rows.join(across.select("shingle"), "shingle", "left_semi"), "open-shingles")
-            pairs = left.select("shingle", side("a").alias("x")).join(left.select("shingle", side("b").alias("y")), "shingle").where("x.a < y.b")
-        pairs = pairs.select("x.*", "y.*").where("a_component <> b_component")
-        likely = materialize(_likely(pairs, percent), "likely-pairs")
+            pairs = left.select("shingle", side("a").alias("x")).join(left.select("shingle", side("b").alias("y")), "shingle").where(apart & (F.col("x.a") < F.col("y.b")))
+        likely = materialize(_likely(pairs.select("x.*", "y.*"), percent), "likely-pairs")
         if not likely.isEmpty():
             wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()
             found = materialize(_similar(likely, _sets(docs, classes, wanted), percent), "similar-pairs")
