@@ -22,7 +22,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components
@@ -164,17 +164,18 @@ def _sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialize(found.groupBy("class").agg(F.first("shingles").alias("shingles")), "compared-sets")
 
 
-def _likely(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share enough prefix shingles, from one row per pair and shared shingle.
+def _needed(percent: int) -> Column:
+    """How many prefix shingles a pair (x.a, y.b) must share to be similar enough.
 
     Shared shingles outside both prefixes are at most what lies beyond the prefix that ends first.
     """
-    sizes = ["a_n", "b_n", "a_matches", "b_matches", "a_rest", "b_rest"]
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), *[F.first(c).alias(c) for c in sizes])
-    return counted.where(
-        (F.col("shared") >= F.least("a_matches", "b_matches"))
-        & ((100 + percent) * (F.col("shared") + F.greatest("a_rest", "b_rest")) >= percent * (F.col("a_n") + F.col("b_n")))
-    ).select("a", "b")
+    whole = F.ceil(percent * (F.col("x.a_n") + F.col("y.b_n")) / (100 + percent))
+    return F.greatest(F.least("x.a_matches", "y.b_matches"), whole - F.greatest("x.a_rest", "y.b_rest"))
+
+
+def _with_open(rows: DataFrame) -> DataFrame:
+    """``rows`` with the number of rows of the same class, the most that it can share with another."""
+    return rows.join(rows.groupBy("class").agg(F.count(F.lit(1)).alias("open")), "class")
 
 
 def link_classes(docs: DataFrame, classes: DataFrame, percent: int, rounds: int) -> DataFrame:
@@ -185,25 +186,26 @@ def link_classes(docs: DataFrame, classes: DataFrame, percent: int, rounds: int)
     holders = rare.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("holders > 1").drop("holders")
     held = materialize(holders.unionByName(held.select("class", "n", "matches", "rest", F.explode("frequent").alias("shingle"))), "shared-shingles")
     # The text that others were copied from has few shingles of its own: the best one to compare with.
-    central = held.groupBy("class").agg((F.count(F.lit(1)) / F.first(F.col("n") - F.col("rest"))).alias("central"))
-    shared = materialize(held.join(central, "class"), "weighted-shingles")
+    shared = materialize(_with_open(held).withColumn("central", F.col("open") / (F.col("n") - F.col("rest"))), "weighted-shingles")
 
     links = components = None
     for step in range(rounds + 1):
         rows = shared.withColumn("component", F.col("class")) if components is None else shared.join(
             components.select(F.col("node").alias("class"), "component"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-        side = lambda name: F.struct(*[F.col(c).alias(f"{name}_{c}" if c != "class" else name) for c in ("class", "component", "n", "matches", "rest")])
+        side = lambda name: F.struct(*[F.col(c).alias(f"{name}_{c}" if c != "class" else name) for c in ("class", "component", "n", "matches", "rest", "open")])
         one = F.max_by(side("b"), F.struct(F.col("central") if step % 2 == 0 else F.lit(0.0), F.xxhash64("class", F.lit(step))))
         across = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), one.alias("y")).where("low < high")
         # Sets of too different sizes are never similar, and many texts hold a small part of another.
         apart = (F.col("x.a_component") != F.col("y.b_component")) & (
-            100 * F.least("x.a_n", "y.b_n") >= percent * F.greatest("x.a_n", "y.b_n"))
+            100 * F.least("x.a_n", "y.b_n") >= percent * F.greatest("x.a_n", "y.b_n")) & (
+            F.least("x.a_open", "y.b_open") >= _needed(percent))
         if step < rounds:
             pairs = rows.select("shingle", side("a").alias("x")).join(across, "shingle").where(apart)
         else:  # what is left: every pair of classes in different components
-            left = materialize(rows.join(across.select("shingle"), "shingle", "left_semi"), "open-shingles")
+            left = materialize(_with_open(rows.drop("open").join(across.select("shingle"), "shingle", "left_semi")), "open-shingles")
             pairs = left.select("shingle", side("a").alias("x")).join(left.select("shingle", side("b").alias("y")), "shingle").where(apart & (F.col("x.a") < F.col("y.b")))
-        likely = materialize(_likely(pairs.select("x.*", "y.*"), percent), "likely-pairs")
+        counted = pairs.groupBy("x.a", "y.b", _needed(percent).alias("needed")).count()
+        likely = materialize(counted.where("count >= needed").select("a", "b"), "likely-pairs")
         if not likely.isEmpty():
             wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()
             found = materialize(_similar(likely, _sets(docs, classes, wanted), percent), "similar-pairs")
