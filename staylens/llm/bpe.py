@@ -27,8 +27,8 @@ from staylens.session import ship_package
 
 #: Splits text into the pieces within which tokens are merged.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Between an ASCII letter and a space before another letter, one piece always ends.
-SAFE_CUT = re.compile(r"(?<=[A-Za-z])(?= [A-Za-z])")
+#: Between an ASCII letter or digit and a space before a letter, one piece always ends.
+SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z])")
 WINDOW, MEAN_CHUNK, CACHED_CHARS = 8, 1024, 16_000_000
 
 
