@@ -147,7 +147,7 @@ def inner_grid_task(alphas, n_folds: int, min_train: int, min_test: int):
             beta = None
             for alpha in sorted(alphas, reverse=True):
                 beta = fit(X[~te], y[~te], family, alpha, a, beta0=beta)
-                pred = np.maximum(np.exp(np.clip(X[te] @ beta, -30, 30)), PRED_FLOOR)
+                pred = np.maximum(np.exp(X[te] @ beta), PRED_FLOOR)
                 folds.append(f)
                 out_alpha.append(alpha)
                 out_mae.append(float(np.mean(np.abs(y[te] - pred))))
@@ -173,7 +173,7 @@ def final_fit_task(pdf: pd.DataFrame) -> pd.DataFrame:
     family = head["family"]
     a = float(head["nb_dispersion"]) if family == "negbin" else None
     beta = fit(X[~te], y[~te], family, float(head["alpha_selected"]), a)
-    pred = np.exp(np.clip(X[te] @ beta, -30, 30))
+    pred = np.exp(X[te] @ beta)
     base = {"hotel_id": head["hotel_id"], "split_iter": int(head["split_iter"]), "family": family}
     preds = pd.DataFrame({**base, "kind": "pred", "stay_date": pdf["stay_date"].to_numpy()[te],
                           "lead_time": pdf["lead_time"].to_numpy()[te], "y": y[te], "pred": pred})

@@ -8,12 +8,18 @@ same partitioning. Each group holds at most (stay dates x leads) rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.config import PanelSettings
 
-OWN_SERIES = "own"
+# No competitor token can hold an asterisk, so a competitor called "own" stays a series of its own.
+OWN_SERIES = "*own*"
+
+
+def series_name() -> Column:
+    """The series as results show it: ``own`` for the hotel's own price."""
+    return F.when(F.col("series") == OWN_SERIES, F.lit("own")).otherwise(F.col("series")).alias("series")
 
 
 def series_grid(scaffold: DataFrame, comp_tokens: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def clean_series(scaffold: DataFrame, own_asof: DataFrame, comp_asof: DataFrame,
 
 
 def forward_fill_prices(cleaned: DataFrame) -> DataFrame:
-    return cleaned.select("hotel_id", "series", "stay_date", "lead_time", "price_filled")
+    return cleaned.select("hotel_id", series_name(), "stay_date", "lead_time", "price_filled")
 
 
 def drop_sparse_competitors(cleaned: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def drop_sparse_competitors(cleaned: DataFrame) -> DataFrame:
 def winsorize_prices(cleaned: DataFrame) -> DataFrame:
     """Rows of the own series and of kept competitor series with their clipped price and bounds."""
     return cleaned.filter(~F.col("dropped")).select(
-        "hotel_id", "series", "stay_date", "lead_time", "price", "lower_bound", "upper_bound")
+        "hotel_id", series_name(), "stay_date", "lead_time", "price", "lower_bound", "upper_bound")
 
 
 def select_own_price(cleaned: DataFrame) -> DataFrame:
@@ -111,5 +117,5 @@ def approx_clip_bounds(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
     agg = kept.groupBy("hotel_id", "series").agg(
         F.count(F.lit(1)).alias("values"),
         F.percentile_approx("price_filled", [0.01, 0.99], accuracy).alias("_b"))
-    return agg.select("hotel_id", "series", "values", F.col("_b")[0].alias("lower_bound"),
+    return agg.select("hotel_id", series_name(), "values", F.col("_b")[0].alias("lower_bound"),
                       F.col("_b")[1].alias("upper_bound"))

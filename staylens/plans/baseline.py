@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import PanelSettings
-from staylens.operators import cleaning, demand, features, inventory, panel, prices, quality, scope
+from staylens.operators import cleaning, demand, features, insights, inventory, panel, prices, quality, scope
 from staylens.session import work_path
 from staylens.sources import read_sources
 from staylens.sources.sinks import read_back, write_table
@@ -251,6 +251,19 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def overbooking_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.overbooking_nights(inventory_occupancy(spark, data_dir), demand_labels(spark, data_dir))
+
+
+def pickup_by_booking_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.pickup_by_booking_weekday(demand_price_panel(spark, data_dir))
+
+
+def rate_parity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = drop_sparse_competitors(spark, data_dir).where(~F.col("dropped"))
+    return insights.rate_parity_gaps(own_price_asof(spark, data_dir), competitor_price_asof(spark, data_dir), kept)
+
+
 def resumable_panel_write(spark: SparkSession, data_dir: str, run_id: str = "baseline-panel",
                           first_call_batches: int = 3) -> DataFrame:
     """Write the baseline panel per hotel in committed batches, as a run that stops after

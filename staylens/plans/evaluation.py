@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.config import BoostingSettings, EvaluationSettings, PanelSettings
+from staylens.config import EvaluationSettings, PanelSettings
 from staylens.operators import boosting, evaluation, features, folds, glm, results
 from staylens.plans.baseline import BaselineInputs
 from staylens.session import input_fingerprint, work_path
@@ -19,10 +19,8 @@ from staylens.sources.commit_log import CommitLog
 from staylens.sources.model_input_io import read_model_input_text, write_model_input_text
 from staylens.sources.tables import TABLE_SCHEMAS
 
-# Boosting profile of the registered queries: the production profile's total shrinkage
-# (500 trees x 0.05) in 100 steps of 0.25, so each query finishes in minutes on one machine.
-QUERY_BOOSTING = BoostingSettings(n_trees=100, learning_rate=0.25)
-QUERY_SETTINGS = EvaluationSettings(boosting=QUERY_BOOSTING)
+# Part of every stage folder's key: raise it when a change to the code changes what a stage holds.
+STAGE_VERSION = 2
 
 
 def modelling_filter(df: DataFrame, settings: EvaluationSettings, hotels: list[str] | None = None) -> DataFrame:
@@ -52,7 +50,7 @@ class Store:
 
 def run_store(spark: SparkSession, data_dir: str, tag: str, settings) -> Store:
     paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in TABLE_SCHEMAS]
-    key = input_fingerprint(spark, paths, repr(settings))
+    key = input_fingerprint(spark, paths, f"{STAGE_VERSION} {settings!r}")
     return Store(spark, work_path(spark, f"{tag}-{key}", fresh=False))
 
 
@@ -227,7 +225,7 @@ class EvaluationRun:
                "selection_mae_with_flags")])
 
 
-def evaluation_run(spark: SparkSession, data_dir: str, settings: EvaluationSettings = QUERY_SETTINGS) -> EvaluationRun:
+def evaluation_run(spark: SparkSession, data_dir: str, settings: EvaluationSettings = EvaluationSettings()) -> EvaluationRun:
     rows = load_model_input(spark, data_dir, settings)
     return EvaluationRun(spark, rows, run_store(spark, data_dir, "evaluation", settings), settings)
 
@@ -306,7 +304,9 @@ def count_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negbin_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).dispersion()
+    """The dispersion of every fold with complete cases to train on, also of those too small to fit."""
+    train = _run(spark, data_dir).complete_cases().filter(~F.col("is_test"))
+    return evaluation.negbin_dispersion(train, ["hotel_id", "split_iter"])
 
 
 def select_penalty(spark: SparkSession, data_dir: str) -> DataFrame:

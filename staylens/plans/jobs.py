@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from staylens.config import EvaluationSettings, IntervalSettings, PanelSettings
 from staylens.operators import evaluation, features, horizon, quality, results, scope
 from staylens.plans.baseline import BaselineInputs
-from staylens.plans.evaluation import QUERY_SETTINGS, EvaluationRun, Store, modelling_filter
+from staylens.plans.evaluation import STAGE_VERSION, EvaluationRun, Store, modelling_filter
 from staylens.plans.interval import IntervalInputs
-from staylens.session import work_path
+from staylens.session import input_fingerprint, work_path
 from staylens.sources.model_input_io import read_model_input_text, write_model_input_text
-from staylens.sources.sinks import PANEL_ORDER, read_back, write_combined_and_per_hotel, write_table
+from staylens.sources.sinks import PANEL_ORDER, current_snapshot, read_back, write_combined_and_per_hotel, write_table
 
 
 def _require_active(spark: SparkSession, hotels: DataFrame) -> None:
@@ -96,7 +96,9 @@ def run_model_evaluation(spark: SparkSession, model_input_path: str, output_dir:
     """Every model result table of an evaluation over written model input; returns the holdout."""
     rows = modelling_filter(read_model_input_text(spark, model_input_path), settings, hotels)
     scope.require_rows(rows, "no modelling rows")
-    run = EvaluationRun(spark, rows, Store(spark, f"{output_dir}/_stages"), settings)
+    # Stages are reused only by runs over the same snapshot, hotels and settings.
+    key = input_fingerprint(spark, [current_snapshot(spark, model_input_path)], f"{STAGE_VERSION} {hotels!r} {settings!r}")
+    run = EvaluationRun(spark, rows, Store(spark, f"{output_dir}/_stages/{key}"), settings)
     holdout = run.holdout()
     scope.require_rows(holdout, "no model run completed")
     s = settings.split_scheme
@@ -133,5 +135,4 @@ def demand_model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Baseline job to written model input, then the full model evaluation on it."""
     root = work_path(spark, "model_job")
     run_baseline_preprocessing(spark, data_dir, f"{root}/preprocessing")
-    return run_model_evaluation(spark, f"{root}/preprocessing/model_input_text", f"{root}/evaluation",
-                                settings=QUERY_SETTINGS)
+    return run_model_evaluation(spark, f"{root}/preprocessing/model_input_text", f"{root}/evaluation")

@@ -30,7 +30,8 @@ class CommitLog:
         out = self._fs.create(tmp, True)
         out.write(bytearray(json.dumps(payload).encode()))
         out.close()
-        self._fs.rename(tmp, self._Path(f"{self.root}/_commits/{name}.json"))
+        if not self._fs.rename(tmp, self._Path(f"{self.root}/_commits/{name}.json")):
+            raise OSError(f"the commit {name} could not be published under {self.root}")
 
     def _read_json(self, path) -> dict:
         jvm = self.spark.sparkContext._jvm

@@ -18,6 +18,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
     ``sort_by`` orders rows within each written file (no global sort, so no extra shuffle).
     """
+    if partition_by:
+        df = df.repartition(*partition_by)  # one file for each value, not one for each task and value
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     log = CommitLog(df.sparkSession, path)
@@ -25,7 +27,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     data = f"{log.root}/data/{tag}/table"
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true").option("escape", '"')
+        writer = writer.option("header", "true").option("escape", '"').option(
+            "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(data)
@@ -62,5 +65,6 @@ def write_combined_and_per_hotel(df: DataFrame, root: str, name: str,
     are ordered by ``sort_by`` (hotel, stay and decision date by default, when present)."""
     order = sort_by if sort_by is not None else [c for c in PANEL_ORDER if c in df.columns]
     combined = write_table(df, f"{root}/{name}/all_hotels", sort_by=order)
-    per_hotel = write_table(df, f"{root}/{name}/by_hotel", partition_by=["hotel_id"], sort_by=order)
+    # The stored table is read again, so the plan behind ``df`` runs once.
+    per_hotel = write_table(read_back(df.sparkSession, combined, df), f"{root}/{name}/by_hotel", partition_by=["hotel_id"], sort_by=order)
     return {"all_hotels": combined, "by_hotel": per_hotel}

@@ -117,3 +117,20 @@ def test_sources_from_text_files_give_the_same_labels(spark):
     csv = sources_from_frames(frames)
     got = demand.demand_labels(csv.reservations, scope.active_ids(csv.hotels))
     assert rows(got) == rows(baseline.demand_labels(spark, data_dir("sf0.001")))
+
+
+def test_per_hotel_writes_make_one_file_for_each_hotel(spark, tmp_path):
+    from staylens.sources.sinks import write_table
+
+    rows = spark.range(200).selectExpr("concat('H', id % 5) AS hotel_id", "id").repartition(16)
+    path = write_table(rows, str(tmp_path / "panel"), partition_by=["hotel_id"])
+    files = spark.read.parquet(path).selectExpr("hotel_id", "input_file_name() AS f").distinct()
+    assert files.count() == 5
+    assert spark.read.parquet(path).count() == 200
+
+
+def test_text_output_keeps_spaces_around_values(spark, tmp_path):
+    from staylens.sources.sinks import write_table
+
+    path = write_table(spark.createDataFrame([(" H1 ", 1)], "hotel_id string, n int"), str(tmp_path / "text"), fmt="csv")
+    assert spark.read.option("header", "true").csv(path).first()["hotel_id"] == " H1 "
