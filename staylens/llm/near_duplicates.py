@@ -86,6 +86,12 @@ def _prints(shingles: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
     return out
 
 
+def _parity_bits(own: np.ndarray) -> np.ndarray:
+    """256 bits, each set if an odd number of shingles falls on it. Shingles of both sets cancel
+    out, so two sets differ in at least as many shingles as their bits."""
+    return np.packbits(np.bincount(own & 255, minlength=256) & 1).view(np.int64)
+
+
 def signatures(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row per document: doc_id, n (size of its set), two fingerprints of the set, its prefix
     and the number of matches that the prefix asks for."""
@@ -101,15 +107,16 @@ def signatures(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
             at = np.minimum(np.searchsorted(ordered, shingles), len(ordered) - 1)
             rank = np.where(ordered[at] == shingles, by_value[at], -1)
         chosen = []
-        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        cuts = list(zip(offsets[:-1].tolist(), offsets[1:].tolist()))
+        for a, b in cuts:
             own, places = shingles[a:b], rank[a:b]
             order = np.sort(places[places >= 0])
             chosen.append(_prefix(own[places < 0], frequent.value[order], 2.0 + order, percent))
         return {**_prints(shingles, offsets),
                 "matches": np.array([k for *_, k in chosen], np.int32), "rare": _lists([p for p, *_ in chosen]),
-                "frequent": _lists([p for _, p, _ in chosen])}
+                "frequent": _lists([p for _, p, _ in chosen]), "bits": _lists([_parity_bits(shingles[a:b]) for a, b in cuts])}
 
-    new = {**SET_KEY, "matches": "int", "rare": "array<bigint>", "frequent": "array<bigint>"}
+    new = {**SET_KEY, "matches": "int", "rare": "array<bigint>", "frequent": "array<bigint>", "bits": "array<bigint>"}
     return map_text_blocks(texts_of(docs), sign, new)
 
 
@@ -192,8 +199,9 @@ def link_classes(docs: DataFrame, classes: DataFrame, percent: int, rounds: int)
     for step in range(rounds + 1):
         rows = shared.withColumn("component", F.col("class")) if components is None else shared.join(
             components.select(F.col("node").alias("class"), "component"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-        side = lambda name: F.struct(*[F.col(c).alias(f"{name}_{c}" if c != "class" else name) for c in ("class", "component", "n", "matches", "rest", "open")])
-        one = F.max_by(side("b"), F.struct(F.col("central") if step % 2 == 0 else F.lit(0.0), F.xxhash64("class", F.lit(step))))
+        carried = ["class", "component", "n", "matches", "rest", "open"] + (["bits"] if step == rounds else [])
+        side = lambda name: F.struct(*[F.col(c).alias(f"{name}_{c}" if c != "class" else name) for c in carried])
+        one = F.max_by(side("b") if step < rounds else F.lit(None), F.struct(F.col("central") if step % 2 == 0 else F.lit(0.0), F.xxhash64("class", F.lit(step))))
         across = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), one.alias("y")).where("low < high")
         # Sets of too different sizes are never similar, and many texts hold a small part of another.
         apart = (F.col("x.a_component") != F.col("y.b_component")) & (
@@ -203,6 +211,9 @@ def link_classes(docs: DataFrame, classes: DataFrame, percent: int, rounds: int)
             pairs = rows.select("shingle", side("a").alias("x")).join(across, "shingle").where(apart)
         else:  # what is left: every pair of classes in different components
             left = materialize(_with_open(rows.drop("open").join(across.select("shingle"), "shingle", "left_semi")), "open-shingles")
+            left = left.join(classes.select("class", "bits"), "class")
+            differ = sum(F.bit_count(F.get("x.a_bits", F.lit(i)).bitwiseXOR(F.get("y.b_bits", F.lit(i)))) for i in range(4))
+            apart &= (100 + percent) * differ <= (100 - percent) * (F.col("x.a_n") + F.col("y.b_n"))
             pairs = left.select("shingle", side("a").alias("x")).join(left.select("shingle", side("b").alias("y")), "shingle").where(apart & (F.col("x.a") < F.col("y.b")))
         counted = pairs.groupBy("x.a", "y.b", _needed(percent).alias("needed")).count()
         likely = materialize(counted.where("count >= needed").select("a", "b"), "likely-pairs")
@@ -223,7 +234,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = THRESHOLD_PERCENT,
     empty. Rows without a doc_id are compared like others, but never name a component.
     """
     signed = materialize(signatures(docs, percent), "signatures")
-    first = [F.first(c).alias(c) for c in ("matches", "rare", "frequent")]
+    first = [F.first(c).alias(c) for c in ("matches", "rare", "frequent", "bits")]
     # The ids are stored with the classes, so a task that runs again can't change them.
     classes = materialize(
         signed.where("n > 0").groupBy(*SET_KEY).agg(F.min("doc_id").alias("doc_id"), *first).withColumn("class", F.monotonically_increasing_id()),
