@@ -23,12 +23,20 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, most_bits: int = 24
     """
     cell = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - most_bits)
     sized = materialize(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), cell.alias("cell")), "sized-documents")
-    cells = sized.groupBy("cell").agg(F.sum("bytes").alias("bytes"))
-    levels = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(0), F.lit(most_bits))).alias("bits"))
-    named = levels.withColumn("shard", F.expr(f"shiftright(cell, {most_bits} - bits)"))
-    fits = named.groupBy("bits", "shard").agg(F.sum("bytes").alias("shard_bytes")).where((F.col("shard_bytes") <= limit) | (F.col("bits") == most_bits))
-    first = named.drop("bytes").join(fits, ["bits", "shard"]).groupBy("cell").agg(F.min(F.struct("bits", "shard", "shard_bytes")).alias("x"))
-    return sized.join(first, "cell").select("doc_id", "bytes", F.col("x.bits").alias("shard_bits"), "x.shard", "x.shard_bytes")
+    cells = materialize(sized.groupBy("cell").agg(F.sum("bytes").alias("bytes")), "hash-cells")
+    prefix = F.expr(f"shiftright(cell, {most_bits} - bits)").alias("shard")
+    levels = cells.withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(most_bits))))
+    buckets = materialize(levels.groupBy("bits", prefix).agg(F.sum("bytes").alias("shard_bytes")), "hash-buckets")
+    # A bucket over the limit gives way to its two halves; what then fits is a shard.
+    split = buckets.where((F.col("shard_bytes") > limit) & (F.col("bits") < most_bits)).select(
+        (F.col("bits") + 1).alias("bits"), F.explode(F.array(F.col("shard") * 2, F.col("shard") * 2 + 1)).alias("shard"))
+    whole = (F.col("shard_bytes") <= limit) | (F.col("bits") == most_bits)
+    shards = materialize(buckets.where(whole & (F.col("bits") == 0)).unionByName(buckets.where(whole).join(split, ["bits", "shard"], "left_semi")), "shards")
+    # Cells look for their shard only at the few depths that shards have.
+    depths = [r.bits for r in shards.select("bits").distinct().collect()]
+    tried = cells.select("cell", F.explode(F.array(*map(F.lit, depths)) if depths else F.array().cast("array<int>")).alias("bits"))
+    placed = tried.select("cell", "bits", prefix).join(shards, ["bits", "shard"])
+    return sized.join(placed, "cell").select("doc_id", "bytes", F.col("bits").alias("shard_bits"), "shard", "shard_bytes")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
