@@ -8,6 +8,8 @@ same partitioning. Each group holds at most (stay dates x leads) rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from staylens.config import PanelSettings
 
 # No competitor token can hold an asterisk, so a competitor called "own" stays a series of its own.
 OWN_SERIES = "*own*"
+SERIES_KEY = ["hotel_id", "series", "stay_date", "lead_time"]
 
 
 def series_name() -> Column:
@@ -22,35 +25,35 @@ def series_name() -> Column:
     return F.when(F.col("series") == OWN_SERIES, F.lit("own")).otherwise(F.col("series")).alias("series")
 
 
-def series_grid(scaffold: DataFrame, comp_tokens: DataFrame) -> DataFrame:
-    """Every scaffold row of a hotel for its own series and each token of its compset."""
-    hotels = scaffold.select("hotel_id").distinct()
-    tokens = comp_tokens.select("hotel_id", F.col("token").alias("series")).distinct()
-    series = hotels.withColumn("series", F.lit(OWN_SERIES)).unionByName(tokens.join(hotels, "hotel_id", "left_semi"))
-    return scaffold.select("hotel_id", "stay_date", "lead_time").join(series, "hotel_id")
-
-
-def price_series(own_asof: DataFrame, comp_asof: DataFrame) -> DataFrame:
-    """Own and competitor as-of prices as rows (hotel_id, series, stay_date, lead_time, price)."""
+def _own_series(scaffold: DataFrame, own_asof: DataFrame) -> DataFrame:
+    """The own as-of price, or none, at every scaffold row."""
+    grid = scaffold.select("hotel_id", "stay_date", "lead_time", F.lit(OWN_SERIES).alias("series"))
     own = own_asof.select("hotel_id", F.lit(OWN_SERIES).alias("series"), "stay_date", "lead_time",
                           F.col("own_price").alias("price"))
+    return grid.join(own, SERIES_KEY, "left")
+
+
+def _competitor_series(scaffold: DataFrame, comp_asof: DataFrame, comp_tokens: DataFrame) -> DataFrame:
+    """The as-of price, or none, of each token of the compset at every scaffold row."""
+    tokens = comp_tokens.select("hotel_id", F.col("token").alias("series")).distinct()
+    grid = scaffold.select("hotel_id", "stay_date", "lead_time").join(tokens, "hotel_id")
     comp = comp_asof.select("hotel_id", F.col("token").alias("series"), "stay_date", "lead_time",
                             F.col("comp_price_raw").alias("price"))
-    return own.unionByName(comp)
+    return grid.join(comp, SERIES_KEY, "left")
 
 
-def clean_series(scaffold: DataFrame, own_asof: DataFrame, comp_asof: DataFrame, comp_tokens: DataFrame,
+def clean_series(scaffold: DataFrame, own_asof: DataFrame | None, comp_asof: DataFrame | None, comp_tokens: DataFrame,
                  settings: PanelSettings = PanelSettings()) -> DataFrame:
     """All cleaning columns per (hotel_id, series, stay_date, lead_time).
 
     ``price_filled`` (forward fill from the previous stay at the same lead), ``panel_rows``,
     ``missing_rows``, ``missing_pct`` and ``dropped`` (competitor series only), the clip bounds
-    and the clipped ``price``.
+    and the clipped ``price``. Series of prices given as None are left out.
     """
-    grid = series_grid(scaffold, comp_tokens)
-    prices = price_series(own_asof, comp_asof)
-    dense = grid.join(prices, ["hotel_id", "series", "stay_date", "lead_time"], "left")
-    dense = dense.repartition("hotel_id", "series")
+    parts = [] if own_asof is None else [_own_series(scaffold, own_asof)]
+    if comp_asof is not None:
+        parts.append(_competitor_series(scaffold, comp_asof, comp_tokens))
+    dense = reduce(DataFrame.unionByName, parts).repartition("hotel_id", "series")
 
     fill_w = Window.partitionBy("hotel_id", "series", "lead_time").orderBy("stay_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.config import PanelSettings
 from staylens.session import materialize
 from staylens.operators import cleaning, demand, inventory, prices
+from staylens.sources.tables import Sources
 
 LABELS = ["gross_bookings", "gross_rooms_pickup", "net_bookings", "net_rooms_pickup"]
 KEY = ["hotel_id", "stay_date", "decision_date", "lead_time"]
@@ -43,7 +46,7 @@ def assemble_baseline_panel(panel: DataFrame, cleaned: DataFrame, own_choice: Da
     )
     per_row = per_row.select("hotel_id", "stay_date", "lead_time", "own_price_selected",
                              F.map_from_entries("_e").cast("map<string,double>").alias("comp_price_raw"))
-    out = panel.drop("own_price").join(per_row, ["hotel_id", "stay_date", "lead_time"], "left")
+    out = panel.join(per_row, ["hotel_id", "stay_date", "lead_time"], "left")
     out = out.join(own_choice, "hotel_id", "left")
     out = out.withColumn("comp_price_raw", F.coalesce(F.col("comp_price_raw"), F.create_map().cast("map<string,double>")))
     out = out.withColumn("comp_count_available",
@@ -55,39 +58,45 @@ def assemble_baseline_panel(panel: DataFrame, cleaned: DataFrame, own_choice: Da
 class BaselineParts:
     """The intermediate tables of one baseline panel build.
 
-    Tables that several outputs read (scope, scaffold, as-of prices, cleaned series) are stored
-    once below the checkpoint folder, so each is computed a single time per build.
+    Each is built on first use. Those that several outputs read (scaffold, own as-of prices, cleaned
+    series) are stored once below the checkpoint folder.
     """
 
-    def __init__(self, reservations, rate_amounts, ota_rates, inventories, active, comp_tokens,
-                 settings: PanelSettings = PanelSettings()):
-        self.settings = settings
+    def __init__(self, src: Sources, active: DataFrame, comp_tokens: DataFrame, settings: PanelSettings = PanelSettings()):
         # The hotel-level tables (one row per property or compset edge) are cheap to recompute.
-        self.active = active
-        self.comp_tokens = comp_tokens
-        self.capacity = inventory.inventory_capacity(inventories, self.active, settings)
-        self.scaffold = materialize(inventory.inventory_scaffold(self.capacity, settings.max_lead), "scaffold")
-        self.labels = demand.demand_labels(reservations, self.active, settings)
-        self.own_asof = materialize(prices.own_price_asof(rate_amounts, self.active, settings), "own_asof")
-        self.comp_asof = prices.competitor_price_asof(ota_rates, self.comp_tokens, settings)
-        panel = attach_labels(self.scaffold, self.labels)
-        self.demand_panel = panel.join(self.own_asof.select(*KEY, "own_price"), KEY, "left").select(
-            *KEY, "total_rooms", *LABELS, "own_price")
-        self._cleaned = None
-        self._own_choice = None
-
-    @property
+        self.src, self.active, self.comp_tokens, self.settings = src, active, comp_tokens, settings
+
+    @cached_property
+    def scaffold(self) -> DataFrame:
+        capacity = inventory.inventory_capacity(self.src.inventories, self.active, self.settings)
+        return materialize(inventory.inventory_scaffold(capacity, self.settings.max_lead), "scaffold")
+
+    @cached_property
+    def own_asof(self) -> DataFrame:
+        return materialize(prices.own_price_asof(self.src.rate_amounts, self.active, self.settings), "own_asof")
+
+    @cached_property
+    def comp_asof(self) -> DataFrame:
+        return prices.competitor_price_asof(self.src.ota_rates, self.comp_tokens, self.settings)
+
+    @cached_property
+    def demand_rows(self) -> DataFrame:
+        """Labels and capacity on the scaffold, without prices."""
+        return attach_labels(self.scaffold, demand.demand_labels(self.src.reservations, self.active, self.settings))
+
+    @cached_property
     def cleaned(self) -> DataFrame:
-        if self._cleaned is None:
-            self._cleaned = materialize(cleaning.clean_series(
-                self.scaffold, self.own_asof, self.comp_asof, self.comp_tokens, self.settings), "cleaned_series")
-        return self._cleaned
+        return materialize(cleaning.clean_series(
+            self.scaffold, self.own_asof, self.comp_asof, self.comp_tokens, self.settings), "cleaned_series")
+
+    @cached_property
+    def cleaned_competitors(self) -> DataFrame:
+        return cleaning.clean_series(self.scaffold, None, self.comp_asof, self.comp_tokens, self.settings)
 
-    @property
+    @cached_property
     def own_choice(self) -> DataFrame:
-        if self._own_choice is None:
-            self._own_choice = cleaning.select_own_price(self.cleaned)
-        return self._own_choice
+        """The own-price variant of each hotel; only the own series is cleaned for it."""
+        return cleaning.select_own_price(cleaning.clean_series(self.scaffold, self.own_asof, None, self.comp_tokens, self.settings))
 
     def baseline_panel(self) -> DataFrame:
-        return assemble_baseline_panel(self.demand_panel, self.cleaned, self.own_choice)
+        return assemble_baseline_panel(self.demand_rows, self.cleaned, cleaning.select_own_price(self.cleaned))

@@ -13,7 +13,7 @@ from staylens.config import PanelSettings
 from staylens.operators import cleaning, demand, features, insights, inventory, panel, prices, quality, scope
 from staylens.session import work_path
 from staylens.sources import read_sources
-from staylens.sources.sinks import read_back, write_table
+from staylens.sources.sinks import read_back, write_combined_and_per_hotel, write_table
 
 
 class BaselineInputs:
@@ -32,9 +32,7 @@ class BaselineInputs:
         self.comp_tokens = scope.competitor_tokens(self.comp_map)
 
     def parts(self) -> panel.BaselineParts:
-        s = self.src
-        return panel.BaselineParts(s.reservations, s.rate_amounts, s.ota_rates, s.inventories,
-                                   self.active, self.comp_tokens, self.settings)
+        return panel.BaselineParts(self.src, self.active, self.comp_tokens, self.settings)
 
 
 def active_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,16 +130,23 @@ def select_own_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BaselineInputs(spark, data_dir).parts().baseline_panel()
+    """The cleaned panel, written partitioned by hotel and read back."""
+    df = BaselineInputs(spark, data_dir).parts().baseline_panel()
+    return read_back(spark, write_table(df, work_path(spark, "baseline_panel"), partition_by=["hotel_id"]), df)
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written for all hotels and per hotel, and read back."""
+    paths = write_combined_and_per_hotel(df, work_path(df.sparkSession, "model_tables"), name)
+    return read_back(df.sparkSession, paths["all_hotels"], df)
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = BaselineInputs(spark, data_dir)
-    return features.model_input(b.parts().baseline_panel(), b.settings.max_lead)
+    return _stored(features.model_input(baseline_panel(spark, data_dir), PanelSettings().max_lead), "model_input")
 
 
 def model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.model_ready(model_input(spark, data_dir))
+    return _stored(features.model_ready(model_input(spark, data_dir)), "model_ready")
 
 
 def price_position_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +155,7 @@ def price_position_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_pace_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     b = BaselineInputs(spark, data_dir)
-    return features.booking_pace(b.parts().demand_panel, b.settings.max_lead)
+    return features.booking_pace(b.parts().demand_rows, b.settings.max_lead)
 
 
 def cancellation_share_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,16 +243,19 @@ def approx_distinct_reservations(spark: SparkSession, data_dir: str, rsd: float
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure counts per table and reason; failing rows are written to a quarantine folder."""
+    """Failure counts per table and reason; failing rows are written to a quarantine
+    folder, and valid rows unchanged to a folder of source tables that the jobs can read."""
     from staylens.operators import validation
 
     src = read_sources(spark, data_dir)
     tables = {"reservations": src.reservations, "rate_amounts": src.rate_amounts,
               "ota_rates": src.ota_rates, "inventories": src.inventories}
-    counts, quarantine, _valid = validation.validate(tables)
-    root = work_path(spark, "quarantine")
+    counts, quarantine, valid = validation.validate(tables)
+    root = work_path(spark, "validated")
     for name, rows in quarantine.items():
-        write_table(rows, f"{root}/{name}")
+        write_table(rows, f"{root}/quarantine/{name}")
+        valid[name].write.parquet(f"{root}/valid/{name}.parquet")
+    src.hotels.write.parquet(f"{root}/valid/hotels.parquet")
     return counts
 
 
@@ -264,6 +272,21 @@ def rate_parity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.rate_parity_gaps(own_price_asof(spark, data_dir), competitor_price_asof(spark, data_dir), kept)
 
 
+def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.revenue_report(inventory_capacity(spark, data_dir), read_sources(spark, data_dir).reservations)
+
+
+def occupancy_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = BaselineInputs(spark, data_dir)
+    return insights.occupancy_asof(b.parts().scaffold, b.src.reservations, b.settings)
+
+
+def compset_gap_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = BaselineInputs(spark, data_dir)
+    daily = prices.competitor_daily_min(b.src.ota_rates, b.comp_map, b.settings)
+    return insights.compset_gap_diagnosis(b.comp_tokens, b.parts().cleaned_competitors, b.src.ota_rates, daily)
+
+
 def resumable_panel_write(spark: SparkSession, data_dir: str, run_id: str = "baseline-panel",
                           first_call_batches: int = 3) -> DataFrame:
     """Write the baseline panel per hotel in committed batches, as a run that stops after

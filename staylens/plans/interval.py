@@ -26,9 +26,7 @@ class IntervalInputs:
         self.comp_map = scope.competitor_map(self.src.hotels, self.active)
 
     def parts(self) -> horizon.IntervalParts:
-        s = self.src
-        return horizon.IntervalParts(s.reservations, s.rate_amounts, s.ota_rates, s.inventories,
-                                     self.active, self.comp_map, self.settings)
+        return horizon.IntervalParts(self.src, self.active, self.comp_map, self.settings)
 
 
 def live_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,23 +84,39 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), TABLE_SCHEMAS[name])
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The five source tables of one run."""
+    """The five source tables of one run, each opened on first use."""
 
-    hotels: DataFrame
-    reservations: DataFrame
-    rate_amounts: DataFrame
-    ota_rates: DataFrame
-    inventories: DataFrame
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open = open_table
+
+    @cached_property
+    def hotels(self) -> DataFrame:
+        return self._open("hotels")
+
+    @cached_property
+    def reservations(self) -> DataFrame:
+        return self._open("reservations")
+
+    @cached_property
+    def rate_amounts(self) -> DataFrame:
+        return self._open("rate_amounts")
+
+    @cached_property
+    def ota_rates(self) -> DataFrame:
+        return self._open("ota_rates")
+
+    @cached_property
+    def inventories(self) -> DataFrame:
+        return self._open("inventories")
 
 
 def read_sources(spark: SparkSession, base_dir: str) -> Sources:
-    """Read all five source tables from one folder."""
-    return Sources(**{name: read_table(spark, base_dir, name) for name in TABLE_SCHEMAS})
+    """The source tables of one folder; a job needs only the files of the tables it reads."""
+    return Sources(lambda name: read_table(spark, base_dir, name))
 
 
 def sources_from_frames(frames: dict[str, DataFrame]) -> Sources:
     """Sources from DataFrames read any other way (JDBC with partition bounds, CSV, a lakehouse
     table...), each conformed to the declared schema; absent columns become NULL."""
-    return Sources(**{name: conform(frames[name], schema) for name, schema in TABLE_SCHEMAS.items()})
+    return Sources(lambda name: conform(frames[name], TABLE_SCHEMAS[name]))
