@@ -329,7 +329,7 @@ def _add_group(phi, X, group, n_features):
 
 
 FIT_COLUMNS = ["hotel_id", "dataset_used", "purpose", "with_flags", "split_iter", "kind", "stay_date", "lead_time",
-               "y", "pred", "feature_index", "value"]
+               "y", "pred", "feature_index", "value", "error"]
 
 
 def fit_task(params: Params):

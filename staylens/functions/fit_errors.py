@@ -1,0 +1,18 @@
+"""Model fits that fail on their own, without ending the job of all hotels."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+
+
+def keep_errors(fit: Callable[[pd.DataFrame], pd.DataFrame], keys: list[str], columns: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """``fit`` as a group function that turns an error into one row of kind ``error`` with its message."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        try:
+            return fit(rows).assign(error=None).reindex(columns=columns)
+        except Exception as error:
+            row = {**dict.fromkeys(columns), **rows.iloc[0][keys], "kind": "error", "error": f"{type(error).__name__}: {error}"}
+            return pd.DataFrame([row], columns=columns, dtype=object)
+    return run

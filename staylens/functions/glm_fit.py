@@ -146,7 +146,11 @@ def inner_grid_task(alphas, n_folds: int, min_train: int, min_test: int):
             a = dispersion(y[~te]) if family == "negbin" else None
             beta = None
             for alpha in sorted(alphas, reverse=True):
-                beta = fit(X[~te], y[~te], family, alpha, a, beta0=beta)
+                try:
+                    beta = fit(X[~te], y[~te], family, alpha, a, beta0=beta)
+                except np.linalg.LinAlgError:  # this penalty gets no score from this fold
+                    beta = None
+                    continue
                 pred = np.maximum(np.exp(X[te] @ beta), PRED_FLOOR)
                 folds.append(f)
                 out_alpha.append(alpha)
@@ -160,7 +164,7 @@ def inner_grid_task(alphas, n_folds: int, min_train: int, min_test: int):
 
 FIT_COLUMNS = ["hotel_id", "split_iter", "family", "kind", "stay_date", "lead_time", "y", "pred", "term_index",
                "beta", "pvalue", "ci_low", "ci_high", "deviance", "null_deviance", "deviance_r2", "mcfadden_r2",
-               "aic", "bic", "nobs"]
+               "aic", "bic", "nobs", "error"]
 
 
 def final_fit_task(pdf: pd.DataFrame) -> pd.DataFrame:

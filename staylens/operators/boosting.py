@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from staylens.session import ship_package
 
 from staylens.config import EvaluationSettings
-from staylens.functions.boosting_fit import Params, fit_task
+from staylens.functions.boosting_fit import FIT_COLUMNS, Params, fit_task
+from staylens.functions.fit_errors import keep_errors
 from staylens.functions.glm_fit import PRED_FLOOR
 from staylens.operators.folds import assign_folds
 from staylens.operators.glm import task_partitions
@@ -93,7 +94,7 @@ def feature_lists(features: DataFrame) -> DataFrame:
 
 
 FIT_SCHEMA = ("hotel_id string, dataset_used string, purpose string, with_flags boolean, split_iter int, "
-              "kind string, stay_date date, lead_time int, y double, pred double, feature_index int, value double")
+              "kind string, stay_date date, lead_time int, y double, pred double, feature_index int, value double, error string")
 
 
 def _params(settings: EvaluationSettings) -> Params:
@@ -108,7 +109,7 @@ def run_fits(tasks: DataFrame, settings: EvaluationSettings) -> DataFrame:
     ship_package(tasks.sparkSession)
     keys = ["hotel_id", "dataset_used", "purpose", "with_flags", "split_iter"]
     tasks = tasks.repartition(task_partitions(tasks), *keys)
-    return tasks.groupBy(*keys).applyInPandas(fit_task(_params(settings)), FIT_SCHEMA)
+    return tasks.groupBy(*keys).applyInPandas(keep_errors(fit_task(_params(settings)), keys, FIT_COLUMNS), FIT_SCHEMA)
 
 
 def _vector(names: Column) -> Column:

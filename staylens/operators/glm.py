@@ -16,6 +16,7 @@ from staylens.session import ship_package
 
 from staylens.config import EvaluationSettings
 from staylens.functions import glm_fit
+from staylens.functions.fit_errors import keep_errors
 from staylens.operators.folds import assign_folds
 
 # Regressors of both GLMs besides the chosen competitor log prices.
@@ -107,6 +108,16 @@ def outer_dispersion(cc: DataFrame, runs: DataFrame) -> DataFrame:
     return negbin_dispersion(train, ["hotel_id", "split_iter"])
 
 
+def inner_folds(train: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> tuple[DataFrame, DataFrame]:
+    """Outer training rows once per family, and the inner fold of each of their stay dates."""
+    train = train.withColumn("family", F.explode(F.array(*[F.lit(f) for f in FAMILIES])))
+    inner_seed = (F.col("seed") + F.col("fold") + F.when(F.col("family") == "negbin", F.lit(100)).otherwise(F.lit(0)))
+    dates = train.select("hotel_id", "split_iter", "family", "seed", "fold", "stay_date").distinct()
+    dates = dates.withColumn("_iseed", inner_seed)
+    inner = assign_folds(dates, ["hotel_id", "split_iter", "family"], F.col("_iseed"), settings.inner_splits)
+    return train, inner.select("hotel_id", "split_iter", "family", "stay_date", F.col("fold").alias("row_inner"))
+
+
 INNER_SCHEMA = "hotel_id string, split_iter int, family string, inner_fold int, alpha double, mae double"
 
 
@@ -116,12 +127,7 @@ def select_penalty(cc: DataFrame, runs: DataFrame, settings: EvaluationSettings
     smallest penalty and a NULL MAE."""
     ship_package(cc.sparkSession)
     train = cc.filter(~F.col("is_test")).join(runs.select("hotel_id", "split_iter"), ["hotel_id", "split_iter"], "left_semi")
-    train = train.withColumn("family", F.explode(F.array(*[F.lit(f) for f in FAMILIES])))
-    inner_seed = (F.col("seed") + F.col("fold") + F.when(F.col("family") == "negbin", F.lit(100)).otherwise(F.lit(0)))
-    dates = train.select("hotel_id", "split_iter", "family", "seed", "fold", "stay_date").distinct()
-    dates = dates.withColumn("_iseed", inner_seed)
-    inner = assign_folds(dates, ["hotel_id", "split_iter", "family"], F.col("_iseed"), settings.inner_splits)
-    inner = inner.select("hotel_id", "split_iter", "family", "stay_date", F.col("fold").alias("row_inner"))
+    train, inner = inner_folds(train, settings)
     # One group per run and family holds its outer training rows once; the group function loops
     # over the inner folds (skipping those under the minimum sizes) and the penalty grid.
     tasks = train.join(inner, ["hotel_id", "split_iter", "family", "stay_date"]).select(
@@ -143,7 +149,7 @@ def select_penalty(cc: DataFrame, runs: DataFrame, settings: EvaluationSettings
 FIT_SCHEMA = ("hotel_id string, split_iter int, family string, kind string, stay_date date, lead_time int, "
               "y double, pred double, term_index int, beta double, pvalue double, ci_low double, ci_high double, "
               "deviance double, null_deviance double, deviance_r2 double, mcfadden_r2 double, aic double, "
-              "bic double, nobs long")
+              "bic double, nobs long, error string")
 
 
 def fit_glms(cc: DataFrame, runs: DataFrame, penalty: DataFrame, dispersion: DataFrame) -> DataFrame:
@@ -156,7 +162,7 @@ def fit_glms(cc: DataFrame, runs: DataFrame, penalty: DataFrame, dispersion: Dat
                        "alpha_selected", "nb_dispersion")
     keys = ["hotel_id", "split_iter", "family"]
     rows = rows.repartition(task_partitions(rows), *keys)
-    return rows.groupBy(*keys).applyInPandas(glm_fit.final_fit_task, FIT_SCHEMA)
+    return rows.groupBy(*keys).applyInPandas(keep_errors(glm_fit.final_fit_task, keys, glm_fit.FIT_COLUMNS), FIT_SCHEMA)
 
 
 def glm_predictions(fits: DataFrame, family: str) -> DataFrame:

@@ -8,11 +8,11 @@ every report reads the same fits and a restarted run reuses finished stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.config import EvaluationSettings, PanelSettings
-from staylens.operators import boosting, evaluation, features, folds, glm, results
+from staylens.operators import boosting, evaluation, features, folds, glm, results, run_status
 from staylens.plans.baseline import BaselineInputs
 from staylens.session import input_fingerprint, work_path
 from staylens.sources.commit_log import CommitLog
@@ -20,7 +20,7 @@ from staylens.sources.model_input_io import read_model_input_text, write_model_i
 from staylens.sources.tables import TABLE_SCHEMAS
 
 # Part of every stage folder's key: raise it when a change to the code changes what a stage holds.
-STAGE_VERSION = 2
+STAGE_VERSION = 3
 
 
 def modelling_filter(df: DataFrame, settings: EvaluationSettings, hotels: list[str] | None = None) -> DataFrame:
@@ -186,6 +186,43 @@ class EvaluationRun:
             F.lit(s.primary_target).alias("target"), train.cast("long").alias("train_rows"), "test_rows",
             F.coalesce(F.col("_own"), F.lit("unknown")).alias("own_price_selected_type"), *results.METRICS)
 
+    def dataset_sizes(self) -> DataFrame:
+        """Training and test rows of every split in each dataset that a model is fitted on."""
+        rows = self.dataset_rows()
+        columns = ["hotel_id", "split_iter", "dataset_used", "train_rows", "test_rows"]
+        sizes = [folds.fold_sizes(rows.where(F.col("dataset_used") == d), self.folds).withColumn("dataset_used", F.lit(d)).select(*columns)
+                 for d in boosting.DATASETS]
+        cases = self.complete_cases().groupBy("hotel_id", "split_iter", F.lit("complete_case").alias("dataset_used")).agg(
+            F.count_if(~F.col("is_test")).alias("train_rows"), F.count_if("is_test").alias("test_rows"))
+        return sizes[0].unionByName(sizes[1]).unionByName(cases)
+
+    def status(self) -> DataFrame:
+        return self.store.table("status", lambda: run_status.run_status(
+            self.rows, self.kept, self.dataset_sizes(), self.glm_features(), self.flag_choice(), self.holdout(),
+            run_status.fit_errors(self.glm_fits(), self.boosted_fits()), self.settings))
+
+    def size_gates(self) -> DataFrame:
+        """Hotels, splits in each dataset and inner folds of the penalty search, with their row counts
+        and whether these reach the minimums."""
+        s = self.settings
+        passed = lambda train, test: ((F.col("train_rows") >= train) & (F.col("test_rows") >= test)).alias("passed")
+        none = F.lit(None)
+        hotels = self.rows.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("train_rows")).select(
+            "hotel_id", F.lit("hotel").alias("gate"), none.cast("int").alias("split_iter"), none.cast("string").alias("dataset_used"),
+            none.cast("string").alias("family"), none.cast("int").alias("inner_fold"), "train_rows", none.cast("long").alias("test_rows"),
+            (F.col("train_rows") >= s.min_hotel_rows).alias("passed"))
+        outer = self.dataset_sizes().select(
+            "hotel_id", F.lit("outer_fold").alias("gate"), "split_iter", "dataset_used", none.cast("string").alias("family"),
+            none.cast("int").alias("inner_fold"), "train_rows", "test_rows", passed(s.min_train, s.min_test))
+        train = self.complete_cases().where(~F.col("is_test")).join(self.glm_runs().select("hotel_id", "split_iter"), ["hotel_id", "split_iter"], "left_semi")
+        train, dates = glm.inner_folds(train, s)
+        fit = ["hotel_id", "split_iter", "family"]
+        inner = train.join(dates, [*fit, "stay_date"]).groupBy(*fit, F.col("row_inner").alias("inner_fold")).agg(F.count(F.lit(1)).alias("test_rows"))
+        inner = inner.withColumn("train_rows", F.sum("test_rows").over(Window.partitionBy(*fit)) - F.col("test_rows")).select(
+            "hotel_id", F.lit("inner_fold").alias("gate"), "split_iter", F.lit("complete_case").alias("dataset_used"), "family", "inner_fold",
+            "train_rows", "test_rows", passed(s.inner_min_train, s.inner_min_test))
+        return hotels.unionByName(outer).unionByName(inner)
+
     def feature_audit(self) -> DataFrame:
         s = self.settings
         sel = self.competitor_selection().filter("selected")
@@ -255,24 +292,12 @@ def dataset_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hotels, folds and fits pass the size minimums, with the counts behind each decision."""
-    r = _run(spark, data_dir)
-    s = r.settings
-    n = r.rows.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("train_rows"))
-    hotels = n.select("hotel_id", F.lit("hotel").alias("gate"), F.lit(None).cast("int").alias("split_iter"),
-                      F.lit(None).cast("string").alias("dataset_used"), "train_rows",
-                      F.lit(None).cast("long").alias("test_rows"),
-                      (F.col("train_rows") >= s.min_hotel_rows).alias("passed"))
-    elig = r.rows.join(r.eligible.select("hotel_id"), "hotel_id", "left_semi")
-    sizes = folds.fold_sizes(elig, r.folds)
-    outer = sizes.select("hotel_id", F.lit("outer_fold").alias("gate"), "split_iter",
-                         F.lit("full_input").alias("dataset_used"), "train_rows", "test_rows",
-                         ((F.col("train_rows") >= s.min_train) & (F.col("test_rows") >= s.min_test)).alias("passed"))
-    cc = r.complete_cases().groupBy("hotel_id", "split_iter").agg(
-        F.count_if(~F.col("is_test")).alias("train_rows"), F.count_if("is_test").alias("test_rows"))
-    glm_gate = cc.select("hotel_id", F.lit("glm").alias("gate"), "split_iter",
-                         F.lit("complete_case").alias("dataset_used"), "train_rows", "test_rows",
-                         ((F.col("train_rows") >= s.min_train) & (F.col("test_rows") >= s.min_test)).alias("passed"))
-    return hotels.unionByName(outer).unionByName(glm_gate)
+    return _run(spark, data_dir).size_gates()
+
+
+def model_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every planned model fit."""
+    return _run(spark, data_dir).status()
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,7 @@ def run_model_evaluation(spark: SparkSession, model_input_path: str, output_dir:
         "gain_importance": run.gain(),
         "shap_importance": run.shap(),
         "feature_audit": run.feature_audit(),
+        "model_run_status": run.status(),
     }
     by_split = results.portfolio_by_split(holdout)
     coef = results.coefficient_summary(run.glm_inference(), s)

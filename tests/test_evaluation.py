@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staylens.config import BoostingSettings, EvaluationSettings
 from staylens.functions import glm_fit
+from staylens.operators import glm
 from staylens.plans.evaluation import EvaluationRun, Store
 from staylens.sources.model_input_io import MODEL_INPUT_SCHEMA
 
@@ -104,3 +105,34 @@ def test_folds_cover_small_hotels_too(run):
     all_folds = folds.grouped_folds(r.rows, r.settings)
     assert {x[0] for x in all_folds.select("hotel_id").distinct().collect()} == {"A", "B"}
     assert all_folds.filter("hotel_id = 'B'").count() == 10  # 10 stays x 1 seed
+
+
+def test_every_planned_fit_has_a_status(run):
+    found = {(r.hotel_id, r.split_iter, r.model, r.dataset_used): (r.status, r.reason, r.error) for r in run[0].status().collect()}
+    assert len(found) == 2 * 5 * 5
+    assert {v for k, v in found.items() if k[0] == "B"} == {("skipped", "hotel_rows", None)}
+    done = {k for k, v in found.items() if v == ("completed", None, None)}
+    assert done == {(r.hotel_id, r.split_iter, r.model, r.dataset_used) for r in run[0].holdout().collect()}
+
+
+def test_size_gates_count_the_rows_of_each_fold(run):
+    gates = run[0].size_gates().collect()
+    assert {(r.hotel_id, r.train_rows, r.passed) for r in gates if r.gate == "hotel"} == {("A", 480, True), ("B", 80, False)}
+    full = [r for r in gates if r.dataset_used == "full_input"]
+    assert len(full) == 5 and all((r.train_rows, r.test_rows, r.passed) == (384, 96, True) for r in full)
+    cases = {r.split_iter: r.train_rows for r in gates if r.gate == "outer_fold" and r.dataset_used == "complete_case"}
+    inner = [r for r in gates if r.gate == "inner_fold"]
+    assert inner and all(r.train_rows + r.test_rows == cases[r.split_iter] for r in inner)
+    assert all(r.passed == (r.train_rows >= 80 and r.test_rows >= 20) for r in inner)
+
+
+def test_a_failing_fit_leaves_the_others_in_place(spark):
+    day = date(2025, 9, 1)
+    # The vectors of "bad" differ in length, so no design matrix can be built from them.
+    rows = [(h, 4201, day, i % 8, i % 4 == 0, [float(i % 3)] * (1 + (h == "bad" and i % 2)), float(i % 5)) for h in ("bad", "good") for i in range(40)]
+    cases = spark.createDataFrame(rows, "hotel_id string, split_iter int, stay_date date, lead_time int, is_test boolean, x array<double>, y double")
+    runs = cases.select("hotel_id", "split_iter").distinct()
+    penalty = runs.select("*", F.lit("poisson").alias("family"), F.lit(0.1).alias("alpha_selected"))
+    fits = glm.fit_glms(cases, runs, penalty, runs.withColumn("nb_dispersion", F.lit(1.0))).collect()
+    assert [(r.kind, r.error.split(":")[0]) for r in fits if r.hotel_id == "bad"] == [("error", "ValueError")]
+    assert sum(r.kind == "pred" for r in fits if r.hotel_id == "good") == 10
