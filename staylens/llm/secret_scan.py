@@ -47,6 +47,18 @@ def find_candidates(docs: DataFrame, path_column: str = "source", shortest: int
         share("[A-Z]").alias("capitals"), (1 - uncovered / size).alias("coverage"), share("/").alias("slashes"), share(r"(.)\1").alias("repeats"))
 
 
+def sample_findings(findings: DataFrame, most: int, seed: int = 11) -> DataFrame:
+    """About ``most`` labelled rows of ``findings`` at most, half of them for each label.
+
+    Secrets are rare among candidates, so a sample of all rows alike could hold none.
+    """
+    counts = {r["label"]: r["count"] for r in findings.where("label IS NOT NULL").groupBy("label").count().collect()}
+    share = F.lit(0.0)
+    for label, count in counts.items():
+        share = F.when(F.col("label") == label, min(1.0, most / 2 / count)).otherwise(share)
+    return findings.where(F.rand(seed) < share)
+
+
 def train_filter(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -> PipelineModel | None:
     """A forest fitted to ``findings``: candidates with a ``label``, 1 for secrets and 0 for others.
 
@@ -60,11 +72,13 @@ def train_filter(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int
 
 
 def judge(candidates: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Every candidate with the probability that it is a secret; without a model that is 1.
+    """Every candidate with the probability that it is a secret.
 
-    The secret itself is not returned, only its first four characters and its SHA-256 digest.
+    Without a model that is the candidate's ``label``, or 1 where it has none. The secret itself is not returned, only its first four
+    characters and its SHA-256 digest.
     """
-    judged = candidates.withColumn("probability", F.lit(1.0)) if model is None else model.transform(candidates).withColumn(
+    known = F.coalesce("label", F.lit(1.0)) if "label" in candidates.columns else F.lit(1.0)
+    judged = candidates.withColumn("probability", known) if model is None else model.transform(candidates).withColumn(
         "probability", vector_to_array("probability")[1])
     return judged.select(
         "doc_id", "word_at", F.left("value", F.lit(4)).alias("begins"), F.col("length").cast("int").alias("length"),
