@@ -27,8 +27,14 @@ REPORTING = ("said", "says", "called", "calls", "quote", "quoted", "word", "term
 QUOTES = "\"'“”„‘’«»"
 CONTEXT_CHARS = 40
 QUOTED, REPORTED = 0.2, 0.5
-#: Matches with a smaller weight are left out.
+#: Terms with a smaller weight are left out: clean texts are seen to use them.
 LEAST_CHANCE = 0.9
+#: Texts that a term is taken to stand in before any is seen, and how many of them are toxic: an
+#: insult is known to be one, while only texts speak for a learnt term.
+KNOWN, LEARNT = (20, 19), (1, 0.5)
+#: What a match keeps of its term's weight for one misspelt letter.
+MISSPELT = 0.9
+WORD = re.compile(r"[^\W_]+")
 
 
 def context_weight(text: str, at: int, end: int) -> float:
@@ -72,47 +78,53 @@ def learn_terms(samples: DataFrame, most: int = MOST_TERMS, least_places: int =
     return weigh_terms(samples, tuple(terms.values()))
 
 
-def weigh_terms(samples: DataFrame, terms: tuple[Term, ...], misspelt_share: float = 0.05) -> tuple[Term, ...]:
+def _word_at(text: str, at: int) -> str:
+    return WORD.match(text, at).group().lower()
+
+
+def weigh_terms(samples: DataFrame, terms: tuple[Term, ...]) -> tuple[Term, ...]:
     """Give each term its weights: the chance that a text is toxic if it holds the term.
 
-    Misspelt forms are rare in any sample. They are taken to stand in ``misspelt_share`` of toxic
-    texts; how many clean texts hold words that only look like them is counted.
+    An insult counts as abuse until clean texts are seen to use it, however few texts there are and
+    however few of them are toxic. A misspelt form has its term's weight less a fixed part, unless
+    it is a word that clean texts use.
     """
     automaton = Automaton.compile(terms)
 
     def matches(texts: pa.Array) -> dict[str, object]:
-        found: list[set[int]] = [set() for _ in range(len(texts))]
-        owner, _, codes = automaton.run(texts.to_pylist())
-        for text, code in zip(owner.tolist(), codes.tolist()):
-            found[text].add(code)
-        return {"codes": pa.array([sorted(f) for f in found], pa.list_(pa.int32()))}
+        held = texts.to_pylist()
+        found: list[set[tuple[int, str]]] = [set() for _ in held]
+        for text, at, code in zip(*(x.tolist() for x in automaton.run(held))):
+            found[text].add((code, _word_at(held[text], at) if code % 2 else ""))
+        return {"found": pa.array([[{"code": c, "word": w} for c, w in sorted(f)] for f in found], pa.list_(pa.struct([("code", pa.int32()), ("word", pa.string())])))}
 
-    total = {r["label"]: r["count"] for r in samples.groupBy("label").count().collect()}
-    toxic, clean = total.get(1, 0), total.get(0, 0)
-    counted = map_text_blocks(samples, matches, {"codes": "array<int>"}, carry=("label",)).select("label", F.explode("codes").alias("code"))
-    seen = {(r["label"], r["code"]): r["count"] for r in counted.groupBy("label", "code").count().collect()}
-    prior = (toxic + 1) / (toxic + clean + 2)
+    counted = map_text_blocks(samples, matches, {"found": "array<struct<code:int,word:string>>"}, carry=("label",)).select("label", F.inline("found"))
+    seen = counted.groupBy("code", "word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).collect()
+    uses = {r["code"] // 2: (r["toxic"], r["clean"]) for r in seen if r["code"] % 2 == 0}
+    ordinary: dict[int, set[str]] = {}
+    for r in seen:
+        if r["code"] % 2 and r["clean"]:
+            ordinary.setdefault(r["code"] // 2, set()).add(r["word"])
 
-    def chance(code: int, share: float) -> float:
-        by_chance = (seen.get((0, code), 0) + 0.5) / (clean + 25)
-        return prior * share / (prior * share + (1 - prior) * by_chance)
+    def weighed(i: int, t: Term) -> Term:
+        toxic, clean = uses.get(i, (0, 0))
+        assumed, abuse = KNOWN if t.text in INSULTS else LEARNT
+        weight = (toxic + abuse) / (toxic + clean + assumed)
+        return Term(t.text, t.stem, (weight, MISSPELT * weight), frozenset(ordinary.get(i, ())))
 
-    return tuple(
-        Term(t.text, t.stem, (chance(2 * i, max(0.2, seen.get((1, 2 * i), 0) / max(1, toxic))), chance(2 * i + 1, misspelt_share)))
-        for i, t in enumerate(terms))
+    return tuple(weighed(i, t) for i, t in enumerate(terms))
 
 
 def score_texts(texts: list[str], automaton: Automaton, terms: tuple[Term, ...]) -> list[float]:
     """The chance that each text is toxic: one minus the chance that none of its terms is abuse.
 
-    Of each term the strongest match counts. Matches that may well be other words don't.
+    Of each term the strongest match counts. Words that clean texts use don't count.
     """
     strongest: list[dict[int, float]] = [{} for _ in texts]
     for text, at, code in zip(*(x.tolist() for x in automaton.run(texts))):
         term = terms[code // 2]
-        weight = term.weights[code % 2]
-        if weight >= LEAST_CHANCE:
-            weight *= context_weight(texts[text], at, at + len(term.text))
+        if term.weights[0] >= LEAST_CHANCE and not (code % 2 and _word_at(texts[text], at) in term.ordinary):
+            weight = term.weights[code % 2] * context_weight(texts[text], at, at + len(term.text))
             strongest[text][code // 2] = max(weight, strongest[text].get(code // 2, 0.0))
     scores = []
     for found in strongest:

@@ -4,7 +4,7 @@ import itertools
 
 from staylens.llm.lexicon_automaton import Automaton, Term
 from staylens.llm.quality import quality_scores, score_quality, fit_quality
-from staylens.llm.toxicity import context_weight, drop_toxic, score_texts, toxicity_scores
+from staylens.llm.toxicity import context_weight, drop_toxic, learn_terms, score_texts, toxicity_scores
 
 
 def _distance(a: str, b: str) -> int:
@@ -40,6 +40,15 @@ def test_quoted_insults_count_for_less():
     assert context_weight("plain idiot here", 6, 11) == 1.0
 
 
+def test_misspelt_insults_count_in_small_and_mostly_clean_samples(spark):
+    for clean, toxic in ((10, 2), (2000, 1)):
+        # Made-up texts; "lower" is one letter away from "loser".
+        rows = [("the price is lower now", 0)] * clean + [("you are a clown", 1)] * toxic
+        terms = learn_terms(spark.createDataFrame(rows, "text string, label int"))
+        scores = score_texts(["what a lozer", "what a loser", "prices are lower"], Automaton.compile(terms), terms)
+        assert scores[0] >= 0.5 and scores[1] > scores[0] and scores[2] == 0
+
+
 def test_held_out_accuracy(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
