@@ -1,6 +1,7 @@
 """Secrets in texts: candidate strings, and a random forest that removes false positives.
 
-Any long word that mixes in digits is a candidate. The forest is trained from findings that people
+Any long word or value that mixes in digits is a candidate, and so is whatever a text assigns to a
+name like password. The forest is trained from findings that people
 or issuers have labelled, and judges a candidate by its length, its changes between kinds of
 characters, how much of it common words cover, the path of its document and the words around it.
 """
@@ -21,23 +22,46 @@ NUMBERS = ("length", "changes", "digits", "capitals", "coverage", "slashes", "re
 WORDS = ("path", "assigned", "before", "before_that", "after")
 
 
+#: Names whose values are secrets at any length, up to the equals sign or colon.
+SECRET_NAME = r"(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key)[\w.-]{0,64}+\\*[\"']?\s*+(?::=|=>|=|:)\s*+"
+QUOTED = r"\\*\"[^\"\\\n]*+(?:\\[^\"\n][^\"\\\n]*+)*+\\*\"|\\*'[^'\\\n]*+(?:\\[^'\n][^'\\\n]*+)*+\\*'"
+BARE = r"[^\s\"',;&{}]++"
+SECRET = rf"{SECRET_NAME}(?:{QUOTED}|{BARE})"
+#: A secret's name and value, or what stands before the next of them or the next white space.
+WORD = rf"{SECRET}|\S+?(?={SECRET}|\s|\z)"
+#: The values in a word without white space, with the names they are assigned to.
+VALUE = rf"(?:[A-Za-z_][\w.-]*+\\*[\"']?[=:]\\*[\"']?)?{BARE}"
+NAMED = r"(?s)^[^\w]*(?:([A-Za-z_][\w.-]*)\\*[\"']?\s*(?::=|=>|=|:)\s*)?[^\w+/]*(.*?)[^\w+/=]*$"
+
+
 def find_candidates(docs: DataFrame, path_column: str = "source", shortest: int = 12) -> DataFrame:
-    """Every word of at least ``shortest`` characters with a digit, with what the forest looks at.
+    """Every value of at least ``shortest`` characters with a digit, and every value of any length
+    that is assigned to a name like password, with what the forest looks at.
 
     Columns: doc_id, word_at (the word's place in the text, from 0), value, and the features.
-    A value loses quotes, brackets and punctuation around it and the name it is assigned to
-    (``name=value``), which becomes a feature. Missing texts are empty; ``docs`` may lack the path.
+    Words end at white space, but a secret's name and value are one word, also with spaces in
+    quotes. A word may hold several values, as in JSON without spaces. A value loses quotes,
+    brackets and punctuation around it and the name it is assigned to (``name=value``), which
+    becomes a feature. Missing texts are empty; ``docs`` may lack the path.
     """
     path = F.col(path_column).cast("string") if path_column in docs.columns else F.lit("")
-    words = docs.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), F.split(F.coalesce("text", F.lit("")), r"\s+").alias("words"))
-    long_ones = F.filter(
-        F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
-        lambda x: (F.length(x["word"]) >= shortest) & x["word"].rlike("[0-9]"))
+    words = docs.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)).alias("words"))
+    is_secret = lambda word: word.rlike(f"^{SECRET_NAME}")
+    long_one = lambda word: (F.length(word) >= shortest) & word.rlike("[0-9]")
     near = lambda by: F.lower(F.coalesce(F.get("words", F.col("hit.at") + by), F.lit("")))
-    found = words.where(F.size(long_ones) > 0).select("doc_id", "path", "words", F.explode(long_ones).alias("hit")).select(
-        "doc_id", "path", F.col("hit.at").alias("word_at"), F.regexp_extract("hit.word", r"^[^\w]*(?:([A-Za-z_][\w.-]*)[=:])?[^\w+/]*(.*?)[^\w+/=]*$", 1).alias("assigned"),
-        F.regexp_extract("hit.word", r"^[^\w]*(?:([A-Za-z_][\w.-]*)[=:])?[^\w+/]*(.*?)[^\w+/=]*$", 2).alias("value"),
-        near(-1).alias("before"), near(-2).alias("before_that"), near(1).alias("after")).where(F.length("value") >= shortest)
+    hits = F.filter(
+        F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: long_one(x["word"]) | is_secret(x["word"]))
+    values = F.when(is_secret(F.col("word")), F.array("word")).otherwise(F.filter(F.regexp_extract_all("word", F.lit(VALUE), F.lit(0)), long_one))
+    near_by = ("doc_id", "path", "word_at", "before", "before_that", "after")
+    # Punctuation may belong to a password, except for what ends a sentence or a bracket.
+    secret = F.regexp_replace(F.regexp_replace("part", f"^{SECRET_NAME}", ""), r"^\\*[\"']|\\*[\"']$|[.)\]>]+$", "")
+    found = words.where(F.size(hits) > 0).select("doc_id", "path", "words", F.explode(hits).alias("hit")).select(
+        "doc_id", "path", F.col("hit.at").alias("word_at"), F.col("hit.word").alias("word"), near(-1).alias("before"), near(-2).alias("before_that"), near(1).alias("after"))
+    found = found.select(*near_by, is_secret(F.col("word")).alias("named"), values.alias("parts"))
+    found = found.select(*near_by, "named", F.explode("parts").alias("part")).select(
+        *near_by, "named", F.regexp_extract("part", NAMED, 1).alias("assigned"),
+        F.when(F.col("named"), secret).otherwise(F.regexp_extract("part", NAMED, 2)).alias("value"))
+    found = found.where((F.length("value") > 0) & (F.col("named") | long_one(F.col("value")))).drop("named")
     size = F.length("value")
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / size
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]+", "0"), "[a-z]+", "a"), "[A-Z]+", "A")
