@@ -29,7 +29,7 @@ from staylens.session import ship_package
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Between an ASCII letter or digit and a space before a letter, one piece always ends.
 SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z])")
-WINDOW, MEAN_CHUNK, CACHED_CHARS = 8, 1024, 16_000_000
+WINDOW, MEAN_CHUNK, CACHED_CHARS = 8, 1024, 3_000_000
 
 
 def byte_characters() -> dict[str, int]:

@@ -1,4 +1,4 @@
-"""Reading corpus tables, removing documents by id, and running Python over whole texts."""
+"""Reading corpus tables, and running Python over whole texts."""
 
 from __future__ import annotations
 
@@ -10,7 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.session import materialize, ship_package
+from staylens.session import ship_package
+
+
+#: Python works on so many bytes of text at once.
+BLOCK_BYTES = 500_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -23,22 +27,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame, text_key: Column | None = None) -> DataFrame:
-    """``docs`` without the rows named in ``dropped``: by its doc_id, and, where ``text_key`` is an
-    expression over ``docs``, also by its column ``text_key``.
-
-    The dropped keys are stored first, so Spark knows their size when it plans the anti-join and
-    moves the texts only if the keys are too many to broadcast.
-    """
-    keys = {"doc_id": "_dropped_doc_id"} | ({"text_key": "_dropped_text_key"} if text_key is not None else {})
-    stored = materialize(dropped.select(*[F.col(a).alias(b) for a, b in keys.items()]).distinct(), "dropped-rows")
-    same = docs["doc_id"].eqNullSafe(stored["_dropped_doc_id"])
-    return docs.join(stored, same if text_key is None else same & (text_key == stored["_dropped_text_key"]), "left_anti")
-
-
 def map_text_blocks(
     docs: DataFrame, compute: Callable[[pa.Array], dict[str, object]], new: dict[str, str],
-    carry: tuple[str, ...] = ("doc_id",), block_bytes: int = 2_000_000,
+    carry: tuple[str, ...] = ("doc_id",), block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Run ``compute`` over the texts in blocks of at most ``block_bytes`` bytes of UTF-8.
 
@@ -62,6 +53,17 @@ def map_text_blocks(
     return docs.select(*carry, "text").mapInArrow(run, ", ".join(f"{n} {t}" for n, t in {**{c: types[c] for c in carry}, **new}.items()))
 
 
+def text_column(compute: Callable[[pa.Array], pa.Array | np.ndarray], kind: str) -> Callable[[Column | str], Column]:
+    """A function from a text column to one of type ``kind``, which ``compute`` makes block by block."""
+    def run(texts: pa.Array) -> pa.Array:
+        cuts = block_ranges(pc.binary_length(texts).to_numpy(zero_copy_only=False), BLOCK_BYTES)
+        return pa.chunked_array([pa.array(compute(texts.slice(low, high - low))) for low, high in cuts], kinds[kind]).combine_chunks()
+
+    kinds = {"double": pa.float64(), "boolean": pa.bool_()}
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, kind)
+
+
 def block_ranges(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose lengths add up to at most ``limit`` each, or hold one item."""
     low, total = 0, 0

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.corpus import read_corpus, without_rows
+from staylens.llm.corpus import read_corpus
 from staylens.session import materialize, work_path
 
 
@@ -71,6 +71,17 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
         "doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
 
+def _without_texts(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id and text digest stand in ``dropped`` (doc_id, text_key).
+
+    The dropped keys are stored first, so Spark knows their size when it plans the anti-join and
+    moves the texts only if the keys are too many to broadcast.
+    """
+    stored = materialize(dropped.select(F.col("doc_id").alias("_dropped_doc_id"), F.col("text_key").alias("_dropped_text_key")).distinct(), "dropped-rows")
+    same = docs["doc_id"].eqNullSafe(stored["_dropped_doc_id"]) & (text_digest(docs["text"]) == stored["_dropped_text_key"])
+    return docs.join(stored, same, "left_anti")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus document with the equal document that stays, against an index begun empty."""
     result = deduplicate(read_corpus(spark, data_dir, "documents"), DigestIndex(spark, work_path(spark, "digest-index")))
@@ -85,11 +96,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     decided = deduplicate(docs, DigestIndex(spark, work_path(spark, "digest-index"))).where("group_size > 1")
     pairs = materialize(
         decided.groupBy("doc_id", F.col("digest").alias("text_key"), "kept").agg(F.count(F.lit(1)).alias("n")), "copies")
-    left = without_rows(docs, pairs.where(~F.col("kept")), text_digest(docs["text"]))
+    left = _without_texts(docs, pairs.where(~F.col("kept")))
     repeated = pairs.where("kept AND n > 1")
     if repeated.isEmpty():
         return left
-    others = without_rows(left, repeated, text_digest(left["text"]))
+    others = _without_texts(left, repeated)
     keys = materialize(repeated.select(F.col("text_key").alias("_repeated_text")), "repeated-texts")
     one_each = left.join(keys, text_digest(left["text"]) == keys["_repeated_text"], "left_semi").dropDuplicates(["text"])
     return others.unionByName(one_each)

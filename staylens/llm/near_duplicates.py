@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components
-from staylens.llm.corpus import map_text_blocks, read_corpus, texts_of, without_rows
+from staylens.llm.corpus import map_text_blocks, read_corpus, texts_of
 from staylens.llm.word_hashes import mix, shingle_sets
 from staylens.session import materialize
 
@@ -51,7 +51,7 @@ def frequent_shingles(docs: DataFrame, most: int = RANKED_SHINGLES) -> np.ndarra
         return {"found": _lists([shingles[often]] + [shingles[:0]] * (len(texts) - 1)),
                 "times": _lists([counts[often].astype(np.int64)] + [counts[:0].astype(np.int64)] * (len(texts) - 1))}
 
-    found = map_text_blocks(docs, repeated, {"found": "array<bigint>", "times": "array<bigint>"}, carry=(), block_bytes=4_000_000)
+    found = map_text_blocks(docs, repeated, {"found": "array<bigint>", "times": "array<bigint>"}, carry=(), block_bytes=2_000_000)
     sums = (found.where(F.size("found") > 0).select(F.explode(F.arrays_zip("found", "times")).alias("x"))
             .groupBy("x.found").agg(F.sum("x.times").alias("times")).orderBy(F.desc("times"), "found").limit(most))
     return sums.select("found").toPandas()["found"].to_numpy(np.int64)[::-1]
@@ -254,7 +254,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component, the one with the smallest
-    doc_id. ``data_dir`` is not read."""
-    found = near_duplicate_components(docs)
-    return without_rows(docs, found.where("doc_id <> component_id"))
+    """``docs`` with one row of each near-duplicate component, the first one. ``data_dir`` is not read.
+
+    Rows are told apart by a number that is stored with them, so missing or repeated ids lose nothing.
+    """
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicate_components(numbered.select(F.col(row).alias("doc_id"), "text"))
+    copies = materialize(found.where("doc_id <> component_id").select(F.col("doc_id").alias(row)), "near-copies")
+    return numbered.join(copies, row, "left_anti").select(*docs.columns)

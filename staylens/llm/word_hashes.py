@@ -7,11 +7,14 @@ with a chance of about one in 2**64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
+#: So many bytes are hashed at once.
+PIECE = 1 << 17
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: ASCII white space ends a word; every other byte belongs to one.
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
@@ -48,23 +51,47 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> Iterator[tuple[int, int]]:
+    """Ranges of about PIECE bytes that end where a word or a text does."""
+    separator = np.zeros(256, bool)
+    separator[list(separators)] = True
+    low = 0
+    while low < len(data):
+        high = min(low + PIECE, len(data))
+        edge = int(offsets[np.searchsorted(offsets, high)])
+        while high < edge:
+            ends = np.flatnonzero(separator[data[high : min(high + 4096, edge)]])
+            if len(ends):
+                high += int(ends[0])
+                break
+            high = min(high + 4096, edge)
+        yield low, high
+        low = high
+
+
 def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and where each text's words start, with the end last."""
+    """The hashes of all words in order, and where each text's words start, with the end last.
+
+    Bytes are worked on piece by piece, so besides the result little memory is needed.
+    """
     data, offsets = text_bytes(texts)
-    values = _byte_values(separators)[data]
-    inside = values != 0
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
-    first[edges] = inside[edges]  # a word ends where its text ends
-    starts = np.flatnonzero(first)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    letters = np.flatnonzero(inside)
-    word_of = np.cumsum(first[letters]) - 1
-    place = letters - starts[word_of]
-    sums = np.add.reduceat(values[letters] * _powers(1 << int(place.max() + 1).bit_length())[place], np.searchsorted(letters, starts))
-    return mix(sums), np.searchsorted(starts, offsets)
+    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for low, high in _pieces(data, offsets, separators):
+        values = _byte_values(separators)[data[low:high]]
+        inside = values != 0
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        edges = offsets[np.searchsorted(offsets, low) : np.searchsorted(offsets, high)] - low
+        first[edges] = inside[edges]  # a word ends where its text ends
+        begins = np.flatnonzero(first)
+        if len(begins):
+            letters = np.flatnonzero(inside)
+            place = letters - np.repeat(begins, np.diff(np.append(np.searchsorted(letters, begins), len(letters))))
+            values = values[letters]
+            values *= _powers(1 << int(place.max() + 1).bit_length())[place]
+            hashes.append(mix(np.add.reduceat(values, np.searchsorted(letters, begins))))
+            starts.append(begins + low)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:

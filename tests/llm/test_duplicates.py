@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+
+from staylens.llm import word_hashes
 from staylens.llm.exact_dedup import DigestIndex, deduplicate, drop_exact_copies
 from staylens.llm.near_duplicates import drop_near_copies, near_duplicate_components
 from staylens.session import work_path
@@ -64,8 +67,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == _components(texts) | {906: (0, 906)}
 
 
-def test_dropping_near_copies_keeps_rows_without_id(spark):
-    text = " ".join(f"w{i}" for i in range(40))
-    docs = spark.createDataFrame([(4, text, "", 0), (2, text + " end", "", 0), (None, "other", "", 0)], DOCS)
-    assert {r.doc_id for r in drop_near_copies(spark, docs, "").collect()} == {2, None}
-    assert drop_near_copies(spark, docs.limit(0), "").count() == 0
+def test_near_copies_go_whatever_their_ids(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "wv")
+    rows = [(4, text, "a", 0), (2, text + " end", "b", 0), (2, "unrelated", "c", 0), (None, "other", "d", 0), (None, other, "e", 0), (None, other + " x", "f", 0), (2, None, "g", 0)]
+    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, digest string, row_number long").coalesce(1), "")
+    assert left.columns == ["doc_id", "text", "digest", "row_number"]
+    assert sorted(r.digest for r in left.collect()) == ["a", "c", "d", "e", "g"]
+    assert drop_near_copies(spark, spark.createDataFrame([], DOCS), "").count() == 0
+
+
+def test_words_have_the_same_hashes_however_bytes_are_cut(monkeypatch):
+    rng = random.Random(8)
+    texts = pa.array(["", "x" * 9000, *["".join(rng.choices("ab \n", k=rng.randrange(60))) for _ in range(300)], "", "é ß", ""])
+    whole = word_hashes.word_hashes(texts)
+    for size in (1, 7, 100, 5000):
+        monkeypatch.setattr(word_hashes, "PIECE", size)
+        cut = word_hashes.word_hashes(texts)
+        assert (whole[0] == cut[0]).all() and (whole[1] == cut[1]).all()
+    words = [w for t in texts.to_pylist() for w in t.split()]
+    assert len(whole[0]) == len(words) and len(set(whole[0].tolist())) == len(set(words))
