@@ -31,7 +31,7 @@ from staylens.llm.word_hashes import mix, shingle_sets
 from staylens.session import materialize
 
 THRESHOLD_PERCENT = 75
-#: At most so many shingles get a rank by frequency; it bounds what every task is sent to 2 MB.
+#: At most so many shingles get a rank by frequency; it bounds what every task is sent to 1 MB.
 RANKED_SHINGLES = 1 << 17
 MOST_MATCHES = 8
 COMPARISON_COST = 4
@@ -187,13 +187,14 @@ def _with_open(rows: DataFrame) -> DataFrame:
 
 def link_classes(docs: DataFrame, classes: DataFrame, percent: int, rounds: int) -> DataFrame:
     """The component (its smallest class) of each class that is similar to another one."""
-    held = classes.select("class", "n", "matches", (F.col("n") - F.size("rare") - F.size("frequent")).alias("rest"), "rare", "frequent")
-    rare = held.select("class", "n", "matches", "rest", F.explode("rare").alias("shingle"))
+    rare = classes.select("class", F.explode("rare").alias("shingle"))
     # Only rare shingles are counted in windows; a frequent one may stand in a third of all documents.
     holders = rare.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("holders > 1").drop("holders")
-    held = materialize(holders.unionByName(held.select("class", "n", "matches", "rest", F.explode("frequent").alias("shingle"))), "shared-shingles")
+    held = materialize(holders.unionByName(classes.select("class", F.explode("frequent").alias("shingle"))), "shared-shingles")
+    rest = F.col("n") - F.size("rare") - F.size("frequent")
+    figures = classes.select("class", "n", "matches", rest.alias("rest")).join(held.groupBy("class").agg(F.count(F.lit(1)).alias("open")), "class")
     # The text that others were copied from has few shingles of its own: the best one to compare with.
-    shared = materialize(_with_open(held).withColumn("central", F.col("open") / (F.col("n") - F.col("rest"))), "weighted-shingles")
+    shared = materialize(held.join(figures.withColumn("central", F.col("open") / (F.col("n") - F.col("rest"))), "class"), "weighted-shingles")
 
     links = components = None
     for step in range(rounds + 1):
