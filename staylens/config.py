@@ -5,7 +5,7 @@ All dates are inclusive calendar days. Settings are frozen so a run cannot chang
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 
@@ -39,24 +39,9 @@ class IntervalSettings:
     trim_fraction: float = 0.2
 
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    """Poisson gradient-boosted trees. Defaults follow the production model profile."""
-
-    n_trees: int = 500
-    learning_rate: float = 0.05
-    max_depth: int = 5
-    min_child_weight: float = 3.0
-    subsample: float = 0.85
-    colsample: float = 0.85
-    reg_lambda: float = 1.0
-    max_delta_step: float = 0.7
-    max_bins: int = 64
-
-
 @dataclass(frozen=True)
 class EvaluationSettings:
-    """Cross-validation, GLM and boosting settings of the model evaluation."""
+    """Cross-validation and GLM settings of the model evaluation."""
 
     stay_start: date = date(2025, 7, 1)
     stay_end: date = date(2026, 2, 28)
@@ -74,11 +59,7 @@ class EvaluationSettings:
     comp_coverage_count: int = 3
     max_glm_competitors: int = 5
     min_glm_features: int = 5
-    min_tree_features: int = 4
     alphas: tuple[float, ...] = (1e-4, 3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 1e-1)
-    flag_improvement: float = 1e-6
-    flag_selection_splits: int = 3
-    boosting: BoostingSettings = field(default_factory=BoostingSettings)
 
     @property
     def min_hotel_rows(self) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.evaluation import BASELINE_MODEL
+from staylens.operators.evaluation import BASELINE_MODEL, metric_aggregates
 
 METRICS = ["mae", "rmse", "poisson_deviance", "wape", "bias"]
 PRICE_FEATURE = "log_own_price_selected"
@@ -43,17 +43,21 @@ def model_leaderboard(by_split: DataFrame) -> DataFrame:
     return by_split.groupBy("split_scheme", "model", "dataset_used").agg(*aggs)
 
 
-def model_vs_baseline(holdout: DataFrame) -> DataFrame:
-    keys = ["split_scheme", "split_iter", "hotel_id", "dataset_used"]
-    base = holdout.filter(F.col("model") == BASELINE_MODEL).select(
-        *keys, *[F.col(m).alias(f"baseline_{m}") for m in ["mae", "rmse", "poisson_deviance", "wape"]])
-    rows = holdout.filter(F.col("model") != BASELINE_MODEL)
-    out = rows.join(base, keys, "left")
-    imp = {"mae": "mae_improvement_vs_baseline", "rmse": "rmse_improvement_vs_baseline",
-           "poisson_deviance": "poisson_dev_improvement_vs_baseline", "wape": "wape_improvement_vs_baseline"}
-    return out.select("hotel_id", "split_scheme", "split_iter", "model", "dataset_used", *METRICS,
-                      *[f"baseline_{m}" for m in imp],
-                      *[(F.col(f"baseline_{m}") - F.col(m)).alias(n) for m, n in imp.items()])
+def model_vs_baseline(predictions: DataFrame, baseline: DataFrame, split_scheme: str) -> DataFrame:
+    """Each model's errors next to those of the lead-time mean baseline on the same test rows.
+
+    ``predictions`` and ``baseline`` hold hotel_id, split_iter, stay_date, lead_time, y and pred;
+    improvements are positive where the model is better.
+    """
+    key = ["hotel_id", "split_iter", "stay_date", "lead_time"]
+    both = predictions.join(baseline.select(*key, F.col("pred").alias("baseline_pred")), key)
+    errors = lambda name: F.struct(*[c.alias(m) for c, m in zip(metric_aggregates(pred=F.col(name)), METRICS)])
+    out = both.groupBy("hotel_id", "split_iter", "model", "dataset_used").agg(
+        F.count(F.lit(1)).alias("test_rows"), errors("pred").alias("own"), errors("baseline_pred").alias("base"))
+    compared = ["mae", "rmse", "poisson_deviance", "wape"]
+    return out.select("hotel_id", F.lit(split_scheme).alias("split_scheme"), "split_iter", "model", "dataset_used", "test_rows", "own.*",
+                      *[F.col(f"base.{m}").alias(f"baseline_{m}") for m in compared],
+                      *[(F.col(f"base.{m}") - F.col(f"own.{m}")).alias(f"{m}_improvement") for m in compared])
 
 
 def best_model(holdout: DataFrame) -> DataFrame:
@@ -68,19 +72,6 @@ def best_model(holdout: DataFrame) -> DataFrame:
         "split_scheme", "hotel_id", "model", "dataset_used", "iters", *METRICS, "mae_sd", "train_rows", "test_rows")
 
 
-def gain_summary(gain: DataFrame) -> DataFrame:
-    return gain.groupBy("hotel_id", "split_scheme", "model", "dataset_used", "feature").agg(
-        F.avg("gain_importance").alias("mean_gain"), sd0("gain_importance").alias("sd_gain"),
-        F.count(F.lit(1)).alias("folds"))
-
-
-def shap_summary(shap: DataFrame) -> DataFrame:
-    return shap.groupBy("hotel_id", "split_scheme", "model", "dataset_used", "feature").agg(
-        F.avg("mean_abs_shap").alias("mean_abs_shap"), sd0("mean_abs_shap").alias("sd_abs_shap"),
-        F.avg("shap_share").alias("shap_share"), sd0("shap_share").alias("sd_shap_share"),
-        F.count(F.lit(1)).alias("folds"))
-
-
 def sign_consistency_expr(beta: Column) -> Column:
     """Share of the majority sign among non-zero, non-NULL coefficients; NULL if none."""
     pos = F.count_if(beta > 0)
@@ -109,11 +100,6 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int = 10) ->
     return df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
 
 
-def top_shap(summary: DataFrame, price_only: bool = False, k: int = 10) -> DataFrame:
-    s = summary.filter(is_price_feature(F.col("feature"))) if price_only else summary
-    return top_k(s, ["hotel_id", "model", "dataset_used"], [F.col("mean_abs_shap").desc_nulls_last(), F.col("feature")], k)
-
-
 def top_coefficients(summary: DataFrame, price_only: bool = False, k: int = 10) -> DataFrame:
     s = summary.filter(is_price_feature(F.col("term"))) if price_only else summary
     return top_k(s, ["hotel_id", "model"], [F.abs(F.col("beta_mean")).desc_nulls_last(), F.col("term")], k)

@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.config import EvaluationSettings
-from staylens.operators import boosting, evaluation, glm
+from staylens.operators import evaluation, glm
 
 #: The models of an evaluation with the dataset that each is fitted on.
-FITS = [(evaluation.BASELINE_MODEL, "full_input"), *[(m, "complete_case") for m in glm.MODELS.values()],
-        *[(boosting.MODEL, d) for d in boosting.DATASETS]]
+FITS = [(evaluation.BASELINE_MODEL, "full_input"), *[(m, "complete_case") for m in glm.MODELS.values()]]
 SPLIT = ["hotel_id", "split_iter"]
 
 
-def fit_errors(glm_fits: DataFrame, boosted_fits: DataFrame) -> DataFrame:
+def fit_errors(glm_fits: DataFrame) -> DataFrame:
     """The error messages of failed fits by hotel, split, model and dataset."""
     family = F.when(F.col("family") == "poisson", glm.MODELS["poisson"]).otherwise(glm.MODELS["negbin"])
-    counts = glm_fits.where("kind = 'error'").select(*SPLIT, family.alias("model"), F.lit("complete_case").alias("dataset_used"), "error")
-    trees = boosted_fits.where("kind = 'error' AND purpose = 'outer'").select(*SPLIT, F.lit(boosting.MODEL).alias("model"), "dataset_used", "error")
-    return counts.unionByName(trees)
+    return glm_fits.where("kind = 'error'").select(*SPLIT, family.alias("model"), F.lit("complete_case").alias("dataset_used"), "error")
 
 
-def run_status(rows: DataFrame, kept: DataFrame, sizes: DataFrame, glm_features: DataFrame, tree_choice: DataFrame,
+def run_status(rows: DataFrame, kept: DataFrame, sizes: DataFrame, glm_features: DataFrame,
                completed: DataFrame, errors: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
     """One row per hotel, split and fit, with the first reason for which the fit was skipped.
 
@@ -33,15 +30,13 @@ def run_status(rows: DataFrame, kept: DataFrame, sizes: DataFrame, glm_features:
     hotels = rows.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("hotel_rows"))
     plan = hotels.withColumn("split_iter", F.explode(splits)).withColumn("fit", F.explode(fits)).select(*SPLIT, "hotel_rows", "fit.*")
     regressors = glm_features.groupBy(*SPLIT).agg(F.count(F.lit(1)).alias("regressors"))
-    trees = tree_choice.select("hotel_id", "dataset_used", F.size("names").alias("tree_features"))
     fit = [*SPLIT, "model", "dataset_used"]
     known = (plan.join(kept.select(*SPLIT, F.lit(True).alias("kept")), SPLIT, "left")
              .join(sizes.select(*SPLIT, "dataset_used", "train_rows", "test_rows"), [*SPLIT, "dataset_used"], "left")
-             .join(regressors, SPLIT, "left").join(trees, ["hotel_id", "dataset_used"], "left")
+             .join(regressors, SPLIT, "left")
              .join(completed.select(*fit, F.lit(True).alias("done")), fit, "left").join(errors, fit, "left"))
     count = lambda name: F.coalesce(name, F.lit(0))
-    few = (F.when(F.col("dataset_used") == "complete_case", count("regressors") < settings.min_glm_features)
-           .when(F.col("model") == boosting.MODEL, count("tree_features") < settings.min_tree_features).otherwise(False))
+    few = (F.col("dataset_used") == "complete_case") & (count("regressors") < settings.min_glm_features)
     skipped = (F.when(F.col("hotel_rows") < settings.min_hotel_rows, "hotel_rows").when(F.col("kept").isNull(), "fold_rows")
                .when((count("train_rows") < settings.min_train) | (count("test_rows") < settings.min_test), "dataset_rows").when(few, "features"))
     status = F.when(skipped.isNotNull(), "skipped").when(F.col("done"), "completed").otherwise("failed")

@@ -1,5 +1,5 @@
-"""The model evaluation: folds, the lead-time baseline, GLMs and boosted trees for every hotel,
-their holdout metrics, importances and summary tables.
+"""The model evaluation: folds, the lead-time baseline and count GLMs for every hotel, their
+holdout metrics, coefficients and summary tables.
 
 One ``EvaluationRun`` holds the modelling rows of a run. Its fit tables are written under the
 session's checkpoint folder, in a folder named by a fingerprint of the inputs and settings, so
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.config import EvaluationSettings, PanelSettings
-from staylens.operators import boosting, evaluation, features, folds, glm, results, run_status
+from staylens.operators import evaluation, features, folds, glm, results, run_status, scope, tree_features as trees
 from staylens.plans.baseline import BaselineInputs
 from staylens.session import input_fingerprint, work_path
 from staylens.sources.commit_log import CommitLog
@@ -20,7 +20,7 @@ from staylens.sources.model_input_io import read_model_input_text, write_model_i
 from staylens.sources.tables import TABLE_SCHEMAS
 
 # Part of every stage folder's key: raise it when a change to the code changes what a stage holds.
-STAGE_VERSION = 3
+STAGE_VERSION = 4
 
 
 def modelling_filter(df: DataFrame, settings: EvaluationSettings, hotels: list[str] | None = None) -> DataFrame:
@@ -124,38 +124,12 @@ class EvaluationRun:
     def glm_diagnostics(self) -> DataFrame:
         return glm.glm_diagnostics(self.glm_fits(), self.glm_runs(), self.penalty(), self.dispersion())
 
-    # Boosted trees
+    # Rows and features for tree models
     def dataset_rows(self) -> DataFrame:
-        return boosting.dataset_rows(self.rows, self.eligible, self.settings)
+        return trees.dataset_rows(self.rows, self.eligible, self.settings)
 
     def usable_features(self) -> DataFrame:
-        return self.store.table("tree_usable", lambda: boosting.usable_features(self.dataset_rows()))
-
-    def feature_lists(self) -> DataFrame:
-        return boosting.feature_lists(boosting.tree_features(self.usable_features()))
-
-    def selection_fits(self) -> DataFrame:
-        return self.store.table("tree_selection_fits", lambda: boosting.run_fits(
-            boosting.selection_tasks(self.dataset_rows(), self.feature_lists(), self.settings), self.settings))
-
-    def flag_choice(self) -> DataFrame:
-        return self.store.table("tree_flag_choice", lambda: boosting.choose_flags(
-            self.feature_lists(), self.selection_fits(), self.settings))
-
-    def boosted_fits(self) -> DataFrame:
-        def build():
-            tasks = boosting.outer_tasks(self.dataset_rows(), self.folds, self.kept, self.flag_choice(), self.settings)
-            return boosting.run_fits(tasks, self.settings)
-        return self.store.table("tree_outer_fits", build)
-
-    def boosted_predictions(self) -> DataFrame:
-        return boosting.boosted_predictions(self.boosted_fits())
-
-    def gain(self) -> DataFrame:
-        return boosting.gain_importance(self.boosted_fits(), self.flag_choice(), self.settings.split_scheme)
-
-    def shap(self) -> DataFrame:
-        return boosting.shap_importance(self.boosted_fits(), self.flag_choice(), self.settings.split_scheme)
+        return self.store.table("tree_usable", lambda: trees.usable_features(self.dataset_rows()))
 
     # Results
     def holdout(self) -> DataFrame:
@@ -165,18 +139,13 @@ class EvaluationRun:
         s = self.settings
         preds = (self.baseline_predictions().drop("seed", "fold")
                  .unionByName(self.glm_predictions("poisson"))
-                 .unionByName(self.glm_predictions("negbin"))
-                 .unionByName(self.boosted_predictions()))
+                 .unionByName(self.glm_predictions("negbin")))
         m = preds.groupBy("hotel_id", "split_iter", "model", "dataset_used").agg(
             F.count(F.lit(1)).alias("test_rows"), *evaluation.metric_aggregates())
         base_train = self.kept.select("hotel_id", "split_iter", F.col("train_rows").alias("_bt"))
         glm_train = self.glm_runs().select("hotel_id", "split_iter", F.col("train_rows").alias("_gt"))
-        sizes = folds.fold_sizes(self.dataset_rows().filter(F.col("dataset_used") == "model_ready"), self.folds)
-        ready_train = sizes.select("hotel_id", "split_iter", F.col("train_rows").alias("_rt"))
         out = m.join(base_train, ["hotel_id", "split_iter"], "left").join(glm_train, ["hotel_id", "split_iter"], "left")
-        out = out.join(ready_train, ["hotel_id", "split_iter"], "left")
-        train = (F.when(F.col("dataset_used") == "complete_case", F.col("_gt"))
-                 .when(F.col("dataset_used") == "model_ready", F.col("_rt")).otherwise(F.col("_bt")))
+        train = F.when(F.col("dataset_used") == "complete_case", F.col("_gt")).otherwise(F.col("_bt"))
         own = self.rows.filter(F.col("own_price_selected_type").isNotNull()).groupBy("hotel_id").agg(
             F.min_by("own_price_selected_type", F.struct("stay_date", "decision_date")).alias("_own"))
         out = out.join(own, "hotel_id", "left")
@@ -191,15 +160,19 @@ class EvaluationRun:
         rows = self.dataset_rows()
         columns = ["hotel_id", "split_iter", "dataset_used", "train_rows", "test_rows"]
         sizes = [folds.fold_sizes(rows.where(F.col("dataset_used") == d), self.folds).withColumn("dataset_used", F.lit(d)).select(*columns)
-                 for d in boosting.DATASETS]
+                 for d in trees.DATASETS]
         cases = self.complete_cases().groupBy("hotel_id", "split_iter", F.lit("complete_case").alias("dataset_used")).agg(
             F.count_if(~F.col("is_test")).alias("train_rows"), F.count_if("is_test").alias("test_rows"))
         return sizes[0].unionByName(sizes[1]).unionByName(cases)
 
     def status(self) -> DataFrame:
         return self.store.table("status", lambda: run_status.run_status(
-            self.rows, self.kept, self.dataset_sizes(), self.glm_features(), self.flag_choice(), self.holdout(),
-            run_status.fit_errors(self.glm_fits(), self.boosted_fits()), self.settings))
+            self.rows, self.kept, self.dataset_sizes(), self.glm_features(), self.holdout(),
+            run_status.fit_errors(self.glm_fits()), self.settings))
+
+    def versus_baseline(self) -> DataFrame:
+        predictions = self.glm_predictions("poisson").unionByName(self.glm_predictions("negbin"))
+        return results.model_vs_baseline(predictions, self.baseline_predictions(), self.settings.split_scheme)
 
     def size_gates(self) -> DataFrame:
         """Hotels, splits in each dataset and inner folds of the penalty search, with their row counts
@@ -237,29 +210,13 @@ class EvaluationRun:
         out = self.kept.select("hotel_id", "seed", "fold", "split_iter").join(nfeat, ["hotel_id", "split_iter"], "left")
         out = out.join(comps, ["hotel_id", "split_iter"], "left").join(pen, ["hotel_id", "split_iter"], "left")
         out = out.join(disp, ["hotel_id", "split_iter"], "left")
-        ch = self.flag_choice()
-        for ds, tag in (("full_input", "full"), ("model_ready", "ready")):
-            c = ch.filter(F.col("dataset_used") == ds).select(
-                "hotel_id",
-                F.size("names").cast("int").alias(f"tree_{tag}_feature_count"),
-                F.size(F.filter("names", lambda n: n.startswith(boosting.LOG_COMP_PREFIX))).cast("int").alias(
-                    f"tree_{tag}_comp_feature_count"),
-                F.col("missing_flags_used").cast("int").alias(f"tree_{tag}_missing_flags_used"),
-                F.col("mae_base").alias(f"tree_{tag}_selection_mae_base"),
-                F.col("mae_with_flags").alias(f"tree_{tag}_selection_mae_with_flags"))
-            out = out.join(c, "hotel_id", "left")
-            for col in (f"tree_{tag}_feature_count", f"tree_{tag}_comp_feature_count", f"tree_{tag}_missing_flags_used"):
-                out = out.withColumn(col, F.coalesce(F.col(col), F.lit(0)))
         comp_list = F.coalesce(F.col("_c"), F.array().cast("array<string>"))
         return out.select(
             "hotel_id", F.lit(s.split_scheme).alias("split_scheme"), "seed", "fold", "split_iter",
             F.lit(s.primary_target).alias("target_primary"), F.lit(s.secondary_target).alias("target_secondary"),
             "glm_feature_count", F.size(comp_list).cast("int").alias("glm_comp_feature_count"),
             F.array_join(comp_list, "|").alias("glm_comp_features"),
-            "poisson_alpha_selected", "negbin_alpha_selected", "negbin_dispersion",
-            *[f"tree_{t}_{c}" for t in ("full", "ready") for c in
-              ("feature_count", "comp_feature_count", "missing_flags_used", "selection_mae_base",
-               "selection_mae_with_flags")])
+            "poisson_alpha_selected", "negbin_alpha_selected", "negbin_dispersion")
 
 
 def evaluation_run(spark: SparkSession, data_dir: str, settings: EvaluationSettings = EvaluationSettings()) -> EvaluationRun:
@@ -295,11 +252,6 @@ def size_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).size_gates()
 
 
-def model_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every planned model fit."""
-    return _run(spark, data_dir).status()
-
-
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).complete_cases().select("hotel_id", "split_iter", "stay_date", "lead_time", "is_test")
 
@@ -317,7 +269,7 @@ def glm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boosting.tree_features(_run(spark, data_dir).usable_features()).drop("_order")
+    return trees.tree_features(_run(spark, data_dir).usable_features()).drop("_order")
 
 
 def lead_time_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,84 +306,58 @@ def glm_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).glm_diagnostics()
 
 
-def poisson_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).boosted_predictions()
-
-
-def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).gain()
-
-
-def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).shap()
-
-
-def select_missing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _run(spark, data_dir).flag_choice()
-    return c.select("hotel_id", "dataset_used", "missing_flags_used", "mae_base", "mae_with_flags",
-                    F.col("names").alias("features"))
-
-
-def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = _run(spark, data_dir).holdout()
-    if h.isEmpty():
-        raise ValueError("no model run completed")
-    return h
-
-
 def secondary_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
     return evaluation.secondary_diagnostics(r.rows, r.folds, r.kept, r.settings)
 
 
-def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).feature_audit()
-
-
-def portfolio_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.portfolio_by_split(_run(spark, data_dir).holdout())
-
-
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.model_leaderboard(results.portfolio_by_split(_run(spark, data_dir).holdout()))
+def coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _run(spark, data_dir)
+    return results.coefficient_summary(r.glm_inference(), r.settings.split_scheme)
 
 
-def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.model_vs_baseline(_run(spark, data_dir).holdout())
+def sign_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return results.sign_consistency(_run(spark, data_dir).glm_inference())
 
 
-def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.best_model(_run(spark, data_dir).holdout())
+def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return results.top_coefficients(coefficient_summary(spark, data_dir))
 
 
-def gain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.gain_summary(_run(spark, data_dir).gain())
+def top_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return results.top_coefficients(coefficient_summary(spark, data_dir), price_only=True)
 
 
-def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.shap_summary(_run(spark, data_dir).shap())
+def glm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout errors of the lead-time mean baseline and both GLMs per hotel and outer fold."""
+    return scope.require_rows(_run(spark, data_dir).holdout(), "no model run completed")
 
 
-def coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _run(spark, data_dir)
-    return results.coefficient_summary(r.glm_inference(), r.settings.split_scheme)
+def glm_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every planned fit of the baseline and the GLMs."""
+    return _run(spark, data_dir).status()
 
 
-def sign_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.sign_consistency(_run(spark, data_dir).glm_inference())
+def glm_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regressors, penalties and dispersion that each outer fold's GLMs used."""
+    return _run(spark, data_dir).feature_audit()
 
 
-def top_shap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.top_shap(shap_summary(spark, data_dir))
+def glm_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors over all hotels per outer split and model, weighted by test rows."""
+    return results.portfolio_by_split(_run(spark, data_dir).holdout())
 
 
-def top_price_shap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.top_shap(shap_summary(spark, data_dir), price_only=True)
+def glm_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of the portfolio errors of each model across the outer splits."""
+    return results.model_leaderboard(glm_portfolio(spark, data_dir))
 
 
-def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.top_coefficients(coefficient_summary(spark, data_dir))
+def glm_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each GLM gains over the lead-time mean baseline on the same test rows."""
+    return _run(spark, data_dir).versus_baseline()
 
 
-def top_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.top_coefficients(coefficient_summary(spark, data_dir), price_only=True)
+def best_glm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel the GLM with the lowest mean holdout error."""
+    return results.best_model(_run(spark, data_dir).holdout())

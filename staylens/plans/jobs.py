@@ -107,24 +107,17 @@ def run_model_evaluation(spark: SparkSession, model_input_path: str, output_dir:
         "secondary_diagnostics": evaluation.secondary_diagnostics(run.rows, run.folds, run.kept, settings),
         "glm_coefficients": run.glm_inference().withColumn("split_scheme", F.lit(s)),
         "glm_diagnostics": run.glm_diagnostics().withColumn("split_scheme", F.lit(s)),
-        "gain_importance": run.gain(),
-        "shap_importance": run.shap(),
         "feature_audit": run.feature_audit(),
         "model_run_status": run.status(),
     }
     by_split = results.portfolio_by_split(holdout)
     coef = results.coefficient_summary(run.glm_inference(), s)
-    shap = results.shap_summary(run.shap())
     tables.update({
         "portfolio_by_split": by_split,
         "model_leaderboard": results.model_leaderboard(by_split).orderBy("weighted_mae", "model", "dataset_used"),
-        "model_vs_baseline": results.model_vs_baseline(holdout),
+        "model_vs_baseline": run.versus_baseline(),
         "best_model": results.best_model(holdout),
-        "gain_summary": results.gain_summary(run.gain()),
-        "shap_summary": shap,
         "coefficient_summary": coef,
-        "top_shap": results.top_shap(shap),
-        "top_price_shap": results.top_shap(shap, price_only=True),
         "top_coefficients": results.top_coefficients(coef),
         "top_price_coefficients": results.top_coefficients(coef, price_only=True),
     })
@@ -132,7 +125,7 @@ def run_model_evaluation(spark: SparkSession, model_input_path: str, output_dir:
     return read_back(spark, paths["holdout_evaluation"], holdout)
 
 
-def demand_model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def glm_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline job to written model input, then the full model evaluation on it."""
     root = work_path(spark, "model_job")
     run_baseline_preprocessing(spark, data_dir, f"{root}/preprocessing")

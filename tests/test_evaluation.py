@@ -8,13 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.config import BoostingSettings, EvaluationSettings
+from staylens.config import EvaluationSettings
 from staylens.functions import glm_fit
 from staylens.operators import glm
 from staylens.plans.evaluation import EvaluationRun, Store
 from staylens.sources.model_input_io import MODEL_INPUT_SCHEMA
 
-SETTINGS = EvaluationSettings(seeds=(42,), boosting=BoostingSettings(n_trees=5, learning_rate=0.3))
+SETTINGS = EvaluationSettings(seeds=(42,))
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +88,7 @@ def test_glm_predictions_match_a_direct_fit(run):
 def test_holdout_has_every_model_and_consistent_metrics(run):
     r, _ = run
     h = r.holdout().toPandas()
-    assert set(h.model) == {"Baseline_DBA_Mean", "Poisson_GLM_RegLogPrice", "NegBin_GLM_RegLogPrice", "Boosted_Poisson_DBA_Numeric"}
+    assert set(h.model) == {"Baseline_DBA_Mean", "Poisson_GLM_RegLogPrice", "NegBin_GLM_RegLogPrice"}
     base = h[h.model == "Baseline_DBA_Mean"]
     preds = r.baseline_predictions().toPandas()
     for _, row in base.iterrows():
@@ -98,6 +98,17 @@ def test_holdout_has_every_model_and_consistent_metrics(run):
     assert (h.own_price_selected_type == "bar").all()
 
 
+def test_models_are_compared_with_the_baseline_on_the_same_rows(run):
+    r, _ = run
+    base = r.baseline_predictions().toPandas().set_index(["split_iter", "stay_date", "lead_time"]).pred
+    own = r.glm_predictions("poisson").toPandas()
+    for row in r.versus_baseline().where("model = 'Poisson_GLM_RegLogPrice'").collect():
+        p = own[own.split_iter == row.split_iter]
+        theirs = base.loc[list(zip(p.split_iter, p.stay_date, p.lead_time))].to_numpy()
+        assert row.test_rows == len(p) and np.isclose(row.baseline_mae, np.mean(np.abs(p.y - theirs)))
+        assert np.isclose(row.mae_improvement, row.baseline_mae - np.mean(np.abs(p.y - p.pred)))
+
+
 def test_folds_cover_small_hotels_too(run):
     from staylens.operators import folds
 
@@ -109,7 +120,7 @@ def test_folds_cover_small_hotels_too(run):
 
 def test_every_planned_fit_has_a_status(run):
     found = {(r.hotel_id, r.split_iter, r.model, r.dataset_used): (r.status, r.reason, r.error) for r in run[0].status().collect()}
-    assert len(found) == 2 * 5 * 5
+    assert len(found) == 2 * 5 * 3
     assert {v for k, v in found.items() if k[0] == "B"} == {("skipped", "hotel_rows", None)}
     done = {k for k, v in found.items() if v == ("completed", None, None)}
     assert done == {(r.hotel_id, r.split_iter, r.model, r.dataset_used) for r in run[0].holdout().collect()}

@@ -1,7 +1,6 @@
-"""Model fitting and scoring: checks against MLlib, optimality conditions, planted coefficients,
-brute-force Shapley values and the hand-computed metric cases."""
+"""Model fitting and scoring: checks against MLlib, optimality conditions, planted coefficients
+and the hand-computed metric cases."""
 
-import itertools
 import math
 from datetime import date, timedelta
 
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from staylens.config import EvaluationSettings
 from staylens.functions import glm_fit
-from staylens.functions.boosting_fit import Booster, Params
 from staylens.operators import evaluation, folds, results
 
 
@@ -139,50 +137,3 @@ def test_weighted_portfolio_and_sign_consistency(spark):
     assert r["weighted_wape"] == pytest.approx(0.3) and r["hotels_count"] == 2
     inf = spark.createDataFrame([("h", "M", "x", b) for b in [1.0, 2.0, -1.0, 0.0, None]], "hotel_id string, model string, term string, beta double")
     assert results.sign_consistency(inf).first()["sign_consistency"] == pytest.approx(2 / 3)
-
-
-def test_boosted_shap_matches_brute_force_and_sums_to_margin():
-    rng = np.random.default_rng(5)
-    X = rng.normal(size=(300, 4))
-    X[rng.random(X.shape) < 0.15] = np.nan
-    y = rng.poisson(np.exp(0.3 + 0.5 * np.nan_to_num(X[:, 0]))).astype(float)
-    b = Booster(Params(n_trees=4, max_depth=3, subsample=1.0, colsample=1.0)).fit(X, y, seed=1)
-    x = X[:6]
-    phi = b.shap_values(x)
-    assert np.allclose(phi.sum(axis=1), b.predict_margin(x), atol=1e-10)
-
-    def cond(t, row, S):
-        def rec(nd):
-            f = t.feature[nd]
-            if f < 0:
-                return t.value[nd]
-            if f in S:
-                v = row[f]
-                left = t.default_left[nd] if np.isnan(v) else v < t.threshold[nd]
-                return rec(t.left[nd] if left else t.right[nd])
-            return (t.cover[t.left[nd]] * rec(t.left[nd]) + t.cover[t.right[nd]] * rec(t.right[nd])) / t.cover[nd]
-        return rec(0)
-
-    M = 4
-    for r in range(len(x)):
-        brute = np.zeros(M)
-        for i in range(M):
-            for s in range(M):
-                for S in itertools.combinations([k for k in range(M) if k != i], s):
-                    w = math.factorial(s) * math.factorial(M - s - 1) / math.factorial(M)
-                    brute[i] += w * sum(cond(t, x[r], set(S) | {i}) - cond(t, x[r], set(S)) for t in b.trees)
-        assert np.allclose(brute, phi[r, :M], atol=1e-10)
-
-
-def test_boosting_is_seeded_and_learns():
-    rng = np.random.default_rng(9)
-    X = rng.normal(size=(1200, 5))
-    y = rng.poisson(np.exp(0.2 + 0.6 * X[:, 0])).astype(float)
-    p = Params(n_trees=60, learning_rate=0.2)
-    a = Booster(p).fit(X[:900], y[:900], seed=11).predict(X[900:])
-    b = Booster(p).fit(X[:900], y[:900], seed=11).predict(X[900:])
-    assert np.array_equal(a, b)
-    mae = np.mean(np.abs(y[900:] - a))
-    assert mae < np.mean(np.abs(y[900:] - y[:900].mean()))
-    gain = Booster(p).fit(X[:900], y[:900], seed=11).gain_importance()
-    assert np.argmax(gain) == 0
