@@ -7,6 +7,10 @@ windows are partitioned by hotel and seed and hold one row per stay date.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +39,36 @@ def grouped_folds(rows: DataFrame, settings: EvaluationSettings = EvaluationSett
                       (F.col("seed") * 100 + F.col("fold")).cast("int").alias("split_iter"))
 
 
+def shuffled_places(sizes: DataFrame) -> DataFrame:
+    """For each ``seed`` and ``n`` of ``sizes``, the places 0 to n - 1 in the order of NumPy's seeded
+    shuffle: columns seed, n, place and rank (from 0)."""
+    def shuffle(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for seed, n in part[["seed", "n"]].itertuples(index=False):
+                yield pd.DataFrame({"seed": seed, "n": n, "place": np.random.RandomState(seed).permutation(n), "rank": np.arange(n)})
+
+    return sizes.select("seed", "n").distinct().mapInPandas(shuffle, "seed int, n int, place int, rank int")
+
+
+def shuffled_folds(rows: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
+    """Folds like ``grouped_folds``, but cut from NumPy's seeded shuffle of each hotel's stay dates.
+
+    These are the folds of scikit-learn style splits with ``RandomState(seed)``. The shuffle depends
+    on the number of dates alone, so it runs once for each seed and number, not for each hotel.
+    """
+    dates = rows.select("hotel_id", "stay_date").distinct()
+    hotel = Window.partitionBy("hotel_id")
+    placed = dates.select("*", (F.row_number().over(hotel.orderBy("stay_date")) - 1).alias("place"), F.count(F.lit(1)).over(hotel).cast("int").alias("n"))
+    placed = placed.filter(F.col("n") >= settings.n_splits).withColumn("seed", F.explode(F.array(*[F.lit(s) for s in settings.seeds])))
+    ranked = placed.join(shuffled_places(placed.select("seed", "n")), ["seed", "n", "place"])
+    # Of n dates, the first n % k folds hold one more than the others.
+    small = F.floor(F.col("n") / settings.n_splits)
+    large = F.col("n") % settings.n_splits
+    fold = F.when(F.col("rank") < large * (small + 1), F.floor(F.col("rank") / (small + 1))).otherwise(
+        large + F.floor((F.col("rank") - large * (small + 1)) / small)) + 1
+    return ranked.select("hotel_id", "seed", "stay_date", fold.cast("int").alias("fold"), (F.col("seed") * 100 + fold).cast("int").alias("split_iter"))
+
+
 def eligible_hotels(rows: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
     """Hotels with at least min_train + min_test modelling rows."""
     n = rows.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("hotel_rows"))

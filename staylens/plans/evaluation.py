@@ -239,6 +239,11 @@ def grouped_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.grouped_folds(r.rows, r.settings)
 
 
+def original_run_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folds that NumPy's seeded shuffle gives, for comparison with errors of earlier runs."""
+    return folds.shuffled_folds(load_model_input(spark, data_dir))
+
+
 def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).fold_split()
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.config import IntervalSettings
-from staylens.operators import demand, horizon, inventory, prices, scope
+from staylens.operators import demand, horizon, inventory, prices, refresh, scope, text_tables
 from staylens.session import work_path
 from staylens.sources import read_sources
 from staylens.sources.sinks import read_back, write_combined_and_per_hotel
@@ -84,3 +86,20 @@ def interval_hotel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return horizon.interval_portfolio_summary(interval_hotel_summary(spark, data_dir))
+
+
+def panel_refresh(spark: SparkSession, data_dir: str, last_run: datetime = datetime(2026, 1, 1), panel_dir: str | None = None) -> DataFrame:
+    """Bring the panel stored in ``panel_dir`` up to date with the source rows written since ``last_run``,
+    and return what changed. Where no panel is stored yet, it starts from the older rows."""
+    i = IntervalInputs(spark, data_dir)
+    stored = refresh.StoredPanel(spark, panel_dir or work_path(spark, "stored_panel"))
+    if stored.table.is_new():
+        old = refresh.source_rows(i.src, last_run, new=False)
+        stored.replace_all(horizon.IntervalParts(old, i.active, i.comp_map, i.settings).panel())
+    return stored.refresh(i.src, i.active, i.comp_map, last_run, i.settings)
+
+
+def interval_panel_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each hotel's interval panel as a headed text table with one price column per competitor, read back."""
+    parts = IntervalInputs(spark, data_dir).parts()
+    return text_tables.read_hotel_tables(spark, text_tables.write_hotel_tables(parts.panel(), parts.comp, output_dir or work_path(spark, "hotel_tables")))
