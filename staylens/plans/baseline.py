@@ -289,14 +289,15 @@ def compset_gap_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resumable_panel_write(spark: SparkSession, data_dir: str, run_id: str = "baseline-panel",
                           first_call_batches: int = 3) -> DataFrame:
-    """Write the baseline panel per hotel in committed batches, as a run that stops after
+    """Write the baseline panel per hotel in batches, as a run that stops after
     ``first_call_batches`` batches and is then resumed, and read the stored panel back."""
     from staylens.sources.resumable import PerHotelTable
 
     panel_df = baseline_panel(spark, data_dir)
     staged = write_table(panel_df, work_path(spark, "panel_staged"))
     panel = read_back(spark, staged, panel_df)
-    table = PerHotelTable(spark, work_path(spark, "panel_store"))
-    table.write(panel, run_id, max_batches=first_call_batches)
-    table.write(panel, run_id)
-    return table.read(panel)
+    table = PerHotelTable(spark, work_path(spark, "panel_store"), panel.schema)
+    scope = BaselineInputs(spark, data_dir).active
+    table.write(panel, run_id, max_batches=first_call_batches, scope=scope)
+    table.write(panel, run_id, scope=scope)
+    return table.read()

@@ -93,7 +93,7 @@ def panel_refresh(spark: SparkSession, data_dir: str, last_run: datetime = datet
     and return what changed. Where no panel is stored yet, it starts from the older rows."""
     i = IntervalInputs(spark, data_dir)
     stored = refresh.StoredPanel(spark, panel_dir or work_path(spark, "stored_panel"))
-    if stored.table.is_new():
+    if stored.runs.is_new():
         old = refresh.source_rows(i.src, last_run, new=False)
         stored.replace_all(horizon.IntervalParts(old, i.active, i.comp_map, i.settings).panel())
     return stored.refresh(i.src, i.active, i.comp_map, last_run, i.settings)

@@ -61,28 +61,31 @@ def test_upsert_in_any_order_and_replayed_equals_latest_versions(spark):
     parts = res.withColumn("_b", F.pmod(F.xxhash64(*res.columns), F.lit(5)))
     order = [3, 0, 4, 1, 2]
     random.Random(1).shuffle(order)
-    table = ReservationStateTable(spark, fresh())
+    table = ReservationStateTable(spark, fresh(), compact_after=3)
     for b in order + [order[0]]:
-        table.merge(parts.filter(F.col("_b") == b).drop("_b"), str(b))
+        table.merge(parts.filter(F.col("_b") == b).drop("_b"))
     assert rows(table.current()) == rows(baseline.latest_reservation_version(spark, data_dir("sf0.001")))
 
 
 def test_resumable_write_after_stop_equals_one_clean_run(spark):
     panel = baseline.demand_price_panel(spark, data_dir("sf0.001"))
     root = fresh()
-    store = PerHotelTable(spark, root, batches=4)
+    store = PerHotelTable(spark, root, panel.schema, batches=4)
     assert store.write(panel, "run-1", max_batches=2) == 2
-    partial = store.read(panel)
+    partial = store.read()
     assert partial.select("hotel_id").distinct().count() < panel.select("hotel_id").distinct().count()
     store.write(panel, "run-1")
     assert store.write(panel, "run-1") == 0
-    assert rows(store.read(panel)) == rows(panel)
+    assert rows(store.read()) == rows(panel)
     # A later run over one hotel replaces only that hotel.
     one = panel.select("hotel_id").first()[0]
     changed = panel.filter(F.col("hotel_id") == one).withColumn("own_price", F.lit(1.0))
     store.write(changed, "run-2")
     expect = panel.filter(F.col("hotel_id") != one).unionByName(changed)
-    assert rows(store.read(panel)) == rows(expect)
+    assert rows(store.read()) == rows(expect)
+    # A hotel in a run's scope without rows loses its old ones.
+    store.write(panel.limit(0), "run-3", scope=changed)
+    assert rows(store.read()) == rows(panel.filter(F.col("hotel_id") != one))
 
 
 @pytest.mark.parametrize("kind", ["labels", "own_price"])
@@ -102,6 +105,9 @@ def test_stream_with_restart_equals_batch(spark, kind):
             "recursiveFileLookup", "true").parquet(f"{root}/source")
         job.start(source, f"{root}/checkpoint").awaitTermination()
     assert rows(job.current(), expect.columns) == rows(expect)
+    # A new checkpoint reads everything again, which changes nothing.
+    job_cls(spark, active_ids(src.hotels), f"{root}/out").start(source, f"{root}/checkpoint-2").awaitTermination()
+    assert rows(job_cls(spark, active_ids(src.hotels), f"{root}/out").current(), expect.columns) == rows(expect)
 
 
 def test_sources_from_text_files_give_the_same_labels(spark):

@@ -47,7 +47,7 @@ def test_refreshed_panel_equals_a_full_rebuild(spark, tmp_path):
     whole = interval.IntervalInputs(spark, folder).parts().panel()
     assert _rows(stored.rows().select(*whole.columns)) == _rows(whole)
     # The night that no new row touches was not written again.
-    assert {r.run for r in stored.table.read().where("hotel_id = 'H3'").collect()} == {1}
+    assert {r.run for r in stored.runs.read().where("hotel_id = 'H3'").collect()} == {1}
     assert interval.panel_refresh(spark, folder, SINCE, store).isEmpty()
     assert interval.panel_refresh(spark, folder, datetime(2030, 1, 1), store).count() == 0
     stored.replace_all(stored.rows())
