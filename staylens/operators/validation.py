@@ -6,8 +6,13 @@ table name and reason; valid rows pass on unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from staylens.sources.tables import TABLE_SCHEMAS, Sources
 
 VALID = "valid"
 
@@ -44,13 +49,28 @@ def with_reason(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("reason", _first_failure(RULES[table]()))
 
 
-def validate(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
-    """(counts per table and reason, quarantined rows per table, valid rows per table)."""
-    counts, quarantine, valid = None, {}, {}
-    for name, df in tables.items():
-        tagged = with_reason(df, name)
-        c = tagged.groupBy(F.lit(name).alias("table_name"), "reason").agg(F.count(F.lit(1)).alias("rows"))
-        counts = c if counts is None else counts.unionByName(c)
-        quarantine[name] = tagged.filter(F.col("reason") != VALID).withColumn("table_name", F.lit(name))
-        valid[name] = tagged.filter(F.col("reason") == VALID).drop("reason")
-    return counts, quarantine, valid
+def write_checked(src: Sources, root: str) -> DataFrame:
+    """Write every source table to ``root``/<table> with a folder for each reason, and count the rows of each.
+
+    Each table is scanned once: counts come from what was written. The folders of all reasons but
+    'valid' are the quarantine.
+    """
+    spark, counts = src.hotels.sparkSession, []
+    for name in RULES:
+        with_reason(getattr(src, name), name).write.partitionBy("reason").parquet(f"{root}/{name}")
+        counts.append(_checked(spark, root, name).groupBy(F.lit(name).alias("table_name"), "reason").agg(F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _checked(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*TABLE_SCHEMAS[name].fields, T.StructField("reason", T.StringType())])).parquet(f"{root}/{name}")
+
+
+def quarantined(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The failing rows of one table below ``root``, with its name and their reason."""
+    return _checked(spark, root, name).where(F.col("reason") != VALID).withColumn("table_name", F.lit(name))
+
+
+def valid_sources(src: Sources, root: str) -> Sources:
+    """The sources with only the valid rows written below ``root``; hotels are not checked."""
+    return Sources(lambda name: src.hotels if name == "hotels" else _checked(src.hotels.sparkSession, root, name).where(F.col("reason") == VALID).drop("reason"))

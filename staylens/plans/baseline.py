@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import PanelSettings
-from staylens.operators import cleaning, demand, features, insights, inventory, panel, prices, quality, scope
+from staylens.operators import cleaning, demand, features, insights, inventory, panel, prices, quality, scope, validation
 from staylens.session import work_path
 from staylens.sources import read_sources
 from staylens.sources.sinks import read_back, write_combined_and_per_hotel, write_table
@@ -207,18 +207,19 @@ def sample_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def competitor_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide as-of competitor prices per hotel, stay and lead: one column per token.
+    """Wide as-of competitor prices per hotel, stay and lead.
 
-    The token list is read from the compset (a small table), so the pivot runs as a single
-    aggregate without a value-discovery pass over the prices.
+    Columns come in pairs by the competitor's place in the hotel's compset: its token and its price. There
+    are as many pairs as the largest compset has tokens, however many hotels and competitors there are.
     """
     b = BaselineInputs(spark, data_dir)
     asof = prices.competitor_price_asof(b.src.ota_rates, b.comp_tokens, b.settings)
-    tokens = sorted(r[0] for r in b.comp_tokens.select("token").distinct().collect())
-    wide = asof.groupBy("hotel_id", "stay_date", "decision_date", "lead_time").pivot("token", tokens).agg(
-        F.first("comp_price_raw"))
-    return wide.select("hotel_id", "stay_date", "decision_date", "lead_time",
-                       *[F.col(f"`{t}`").alias(f"comp_price_raw__{t}") for t in tokens])
+    compsets = b.comp_tokens.groupBy("hotel_id").agg(F.array_sort(F.collect_set("token")).alias("tokens"))
+    width = compsets.agg(F.max(F.size("tokens"))).first()[0] or 0
+    row = ["hotel_id", "stay_date", "decision_date", "lead_time"]
+    wide = asof.groupBy(*row).agg(F.map_from_entries(F.collect_list(F.struct("token", "comp_price_raw"))).alias("prices")).join(compsets, "hotel_id")
+    pairs = [(F.get("tokens", F.lit(i)).alias(f"competitor_{i + 1}"), F.get("prices_by_place", F.lit(i)).alias(f"comp_price_{i + 1}")) for i in range(width)]
+    return wide.withColumn("prices_by_place", F.transform("tokens", lambda t: F.col("prices")[t])).select(*row, *[c for pair in pairs for c in pair])
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -243,20 +244,9 @@ def approx_distinct_reservations(spark: SparkSession, data_dir: str, rsd: float
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure counts per table and reason; failing rows are written to a quarantine
-    folder, and valid rows unchanged to a folder of source tables that the jobs can read."""
-    from staylens.operators import validation
-
-    src = read_sources(spark, data_dir)
-    tables = {"reservations": src.reservations, "rate_amounts": src.rate_amounts,
-              "ota_rates": src.ota_rates, "inventories": src.inventories}
-    counts, quarantine, valid = validation.validate(tables)
-    root = work_path(spark, "validated")
-    for name, rows in quarantine.items():
-        write_table(rows, f"{root}/quarantine/{name}")
-        valid[name].write.parquet(f"{root}/valid/{name}.parquet")
-    src.hotels.write.parquet(f"{root}/valid/hotels.parquet")
-    return counts
+    """Failure counts per table and reason. All rows are written with their reason, so failing ones are in
+    quarantine, and ``validation.valid_sources`` gives the others to the jobs."""
+    return validation.write_checked(read_sources(spark, data_dir), work_path(spark, "validated"))
 
 
 def overbooking_nights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,10 +165,27 @@ def test_competitor_token_collision_takes_smallest_id(spark):
     assert set(got.values()) == {110.0}  # "C-1" sorts before "c 1"
 
 
-def test_competitor_pivot_has_one_column_per_token(spark):
+def test_competitor_pivot_has_a_pair_of_columns_for_each_place(spark):
     comp = [quote(110.0, ts(S - days(9)), hotel_id="C-1"), quote(95.0, ts(S - days(3)), hotel_id="Ghost Inn")]
-    folder = write_tables(spark, {"hotels": [hotel(competitors=["C-1", "Ghost Inn"])], "ota_rates": comp})
-    wide = baseline.competitor_pivot(spark, folder)
-    assert wide.columns[4:] == ["comp_price_raw__c_1", "comp_price_raw__ghost_inn"]
-    got = {r["lead_time"]: (r["comp_price_raw__c_1"], r["comp_price_raw__ghost_inn"]) for r in wide.collect()}
-    assert got[7] == (110.0, None) and got[3] == (110.0, 95.0) and len(got) == 8
+    hotels = [hotel(competitors=["C-1", "Ghost Inn"]), hotel("H2", competitors=["Ghost Inn"])]
+    wide = baseline.competitor_pivot(spark, write_tables(spark, {"hotels": hotels, "ota_rates": comp}))
+    assert wide.columns[4:] == ["competitor_1", "comp_price_1", "competitor_2", "comp_price_2"]
+    got = {(r["hotel_id"], r["lead_time"]): tuple(r)[4:] for r in wide.collect()}
+    assert got["H1", 7] == ("c_1", 110.0, "ghost_inn", None) and got["H1", 3] == ("c_1", 110.0, "ghost_inn", 95.0)
+    assert got["H2", 3] == ("ghost_inn", 95.0, None, None) and len(got) == 8 + 4
+
+
+def test_failing_rows_are_quarantined_and_valid_ones_pass_on(spark, tmp_path):
+    from staylens.operators import validation
+    from staylens.sources import read_sources
+
+    tables = {"hotels": [hotel()], "reservations": [reservation(), reservation("R2", booked=None), reservation("R2", booked=None)],
+              "rate_amounts": [quote(0.0, ts(S)), quote(5.0, ts(S))], "inventories": [inventory(active=False)]}
+    src, root = read_sources(spark, write_tables(spark, tables)), str(tmp_path / "checked")
+    counts = {(r.table_name, r.reason): r.rows for r in validation.write_checked(src, root).collect()}
+    assert counts == {("reservations", "valid"): 1, ("reservations", "no_booked_at"): 2, ("rate_amounts", "non_positive_price"): 1,
+                      ("rate_amounts", "valid"): 1, ("inventories", "inactive"): 1}
+    valid = validation.valid_sources(src, root)
+    assert [r.reservation_id for r in valid.reservations.collect()] == ["R1"] and valid.inventories.count() == 0
+    assert valid.rate_amounts.columns == src.rate_amounts.columns and valid.hotels.count() == 1
+    assert [(r.table_name, r.reason, r.price) for r in validation.quarantined(spark, root, "rate_amounts").collect()] == [("rate_amounts", "non_positive_price", 0.0)]
