@@ -21,9 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.corpus import map_text_blocks, read_corpus, texts_of
+from staylens.llm.corpus import map_text_blocks, prepare_workers, read_corpus, texts_of
 from staylens.llm.word_hashes import GOLDEN, text_bytes
-from staylens.session import ship_package
 
 #: Splits text into the pieces within which tokens are merged.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -147,7 +146,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def decode_tokens(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` with one more column, decoded: the text that its token ids stand for."""
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     source = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(batches):

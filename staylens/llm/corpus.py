@@ -15,6 +15,18 @@ from staylens.session import ship_package
 
 #: Python works on so many bytes of text at once.
 BLOCK_BYTES = 500_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package known to Python workers, and let them take texts in small batches.
+
+    Spark would send up to 64 MB at once, which its executors and every worker then hold several
+    times. A size that the session sets itself stays.
+    """
+    ship_package(spark)
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, "8m")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,7 +49,7 @@ def map_text_blocks(
     ``new`` (name to type). The columns in ``carry`` pass through unchanged. A text longer than
     the limit forms a block of its own; no text is cut.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     width = len(carry)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

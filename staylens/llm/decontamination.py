@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.corpus import map_text_blocks, read_corpus, text_column, texts_of
+from staylens.llm.corpus import map_text_blocks, prepare_workers, read_corpus, text_column, texts_of
 from staylens.llm.word_hashes import NOT_ALPHANUMERIC, shingle_hashes, word_hashes
-from staylens.session import ship_package
 
 SHORTEST = 5
 TILE = "struct<doc_word:int,item_word:int,words:int>"
@@ -178,7 +177,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str, cover
     Every row is judged by its own text, whatever its id. Items of fewer than five words are common
     phrases and condemn no document.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     for items in benchmark_blocks(read_corpus(spark, data_dir, "benchmark"), block_chars):
         seeds = replace(Seeds.of(items, SHORTEST), short=[])
         held = spark.sparkContext.broadcast(seeds)

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.corpus import read_corpus
+from staylens.llm.corpus import prepare_workers, read_corpus
 from staylens.llm.page_tree import ARTICLE, Node, align, leaves, parse_page
-from staylens.session import materialize, ship_package
+from staylens.session import materialize
 
 #: A text is template if at least this share of the different pages of a host repeat it.
 TEMPLATE_SHARE = 0.6
@@ -111,7 +111,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     without a host in their url, and of hosts with few different pages, have no template; only what
     names itself as another part is left out. Repeated rows each get a row.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     placed = _with_host(pages)
     templates = learn_templates(placed)
 

@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.corpus import map_text_blocks, read_corpus, text_column, texts_of
+from staylens.llm.corpus import map_text_blocks, prepare_workers, read_corpus, text_column, texts_of
 from staylens.llm.lexicon_automaton import Automaton, Term
 from staylens.llm.training_sample import fold, labelled_texts
-from staylens.session import ship_package
 
 TRAINING_ROWS = 20_000
 FOLDS, HELD_OUT = 5, 0
@@ -157,7 +156,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without toxic documents, learnt from those that ``labels`` in ``data_dir`` marks."""
     terms = _learn(spark, docs, data_dir)
-    ship_package(spark)
+    prepare_workers(spark)
     held = spark.sparkContext.broadcast((Automaton.compile(terms), terms))
     toxicity = text_column(lambda texts: pa.array(score_texts(texts.to_pylist(), *held.value), pa.float64()), "double")
     return docs.where(toxicity(F.coalesce("text", F.lit(""))) < 0.5)
