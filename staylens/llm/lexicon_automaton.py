@@ -19,12 +19,14 @@ NO_MATCH = -1
 @dataclass(frozen=True)
 class Term:
     """A word, or the stem that words begin with. ``weights`` are the chances that a text with it is
-    toxic: as written, and with one misspelt letter. ``ordinary`` are words that only look misspelt."""
+    toxic: as written, and with one misspelt letter. ``ordinary`` are words that only look misspelt.
+    A text must use the term ``uses`` times for it to count."""
 
     text: str
     stem: bool = False
     weights: tuple[float, float] = (1.0, 1.0)
     ordinary: frozenset[str] = frozenset()
+    uses: int = 1
 
 
 @cache

@@ -8,6 +8,7 @@ whether it is quoted or reported, which makes it count for less than abuse.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ from staylens.llm.training_sample import fold, labelled_texts
 
 TRAINING_ROWS = 20_000
 FOLDS, HELD_OUT = 5, 0
-MOST_TERMS = 200
+#: A term is proposed if toxic texts hold it in so many places, and so many times as often as clean ones.
+LEAST_PLACES, TOXIC_TO_CLEAN = 6, 4
+#: A term that clean texts hold too may need up to so many uses in one text.
+MOST_USES = 8
 #: Common insults of English, the lexicon before anything is learnt.
 INSULTS = ("idiot", "moron", "stupid", "loser", "pathetic", "scum", "worthless", "disgusting", "trash", "clown")
 #: Words of four languages that report what someone else says or that speak about a word.
@@ -47,35 +51,48 @@ def context_weight(text: str, at: int, end: int) -> float:
 
 
 def _counted_terms(samples: DataFrame) -> DataFrame:
-    """How often each word (ending in $) and each beginning of three to six letters stands in toxic
+    """How often each word (ending in $) and each beginning of three to eight letters stands in toxic
     and clean texts. Places after the same word count once, so copies of a text add nothing."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
     placed = samples.select("label", words.alias("words")).select(
         "label", F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), F.col("words")).alias("before"))).alias("x"))
     placed = placed.select("label", F.col("x.word").alias("word"), F.xxhash64("x.before").alias("before")).where("length(word) >= 3").distinct()
-    forms = F.array(F.concat("word", F.lit("$")), *[F.when(F.length("word") >= n, F.left("word", F.lit(n))) for n in (3, 4, 5, 6)])
+    forms = F.array(F.concat("word", F.lit("$")), *[F.when(F.length("word") >= n, F.left("word", F.lit(n))) for n in range(3, 9)])
     each = placed.select("label", "before", F.explode(forms).alias("form")).where("form IS NOT NULL")
     return each.groupBy("form").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
 
 
-def learn_terms(samples: DataFrame, most: int = MOST_TERMS, least_places: int = 6) -> tuple[Term, ...]:
-    """The insults and up to ``most`` learnt terms, with weights from ``samples`` (text, label).
+def propose_terms(samples: DataFrame, least_places: int = LEAST_PLACES) -> list[Term]:
+    """Words and stems that stand in at least ``least_places`` places of toxic texts and in hardly any of clean ones.
 
-    A word or stem is learnt if it stands in at least ``least_places`` different places of toxic
-    texts and hardly ever in clean ones. A stem gives way to a longer stem or a word that covers
-    nearly all of its places.
+    A stem gives way to a longer stem or a word that covers nearly all of its places, and whatever
+    begins with a chosen stem is left out.
     """
-    rows = _counted_terms(samples).where((F.col("toxic") >= least_places) & (F.col("toxic") >= 50 * F.col("clean"))).orderBy(F.desc("toxic"), "form").limit(20 * most).collect()
-    places = {r["form"]: r["toxic"] for r in rows}
-    chosen: dict[str, int] = {}
-    for form, n in sorted(places.items(), key=lambda x: (-x[1], x[0])):
-        whole = form.endswith("$")
-        longer = [f for f, m in places.items() if f != form and f.startswith(form) and m >= 0.9 * n]
-        covered = any(form.startswith(c.rstrip("$")) for c in chosen)
-        if not covered and (whole or not longer):
-            chosen[form] = n
-    terms = {i: Term(i) for i in INSULTS} | {f.rstrip("$"): Term(f.rstrip("$"), not f.endswith("$")) for f in list(chosen)[:most]}
-    return weigh_terms(samples, tuple(terms.values()))
+    often = (F.col("toxic") >= least_places) & (F.col("toxic") >= TOXIC_TO_CLEAN * F.col("clean"))
+    places = {r["form"]: r["toxic"] for r in _counted_terms(samples).where(often).collect()}
+    covering: dict[str, int] = {}  # of each stem, the most places that a longer form has
+    for form, n in places.items():
+        for size in range(3, len(form)):
+            covering[form[:size]] = max(n, covering.get(form[:size], 0))
+    chosen: set[str] = set()
+    for form in sorted(places, key=lambda f: (len(f), f)):
+        inside = any(form[:size] in chosen for size in range(3, len(form)))
+        if not inside and (form.endswith("$") or covering.get(form, 0) < 0.9 * places[form]):
+            chosen.add(form)
+    return [Term(f.rstrip("$"), not f.endswith("$")) for f in sorted(chosen)]
+
+
+def learn_terms(samples: DataFrame) -> tuple[Term, ...]:
+    """The insults and the learnt terms, with weights from ``samples`` (text, label).
+
+    One half of the texts proposes terms. Those stay that tell toxic texts from clean ones in the
+    other half too. Copies of a text fall into the same half.
+    """
+    halves = samples.withColumn("tests", F.pmod(F.xxhash64("text"), F.lit(2)) == 1)
+    terms = {i: Term(i) for i in INSULTS}
+    for term in propose_terms(halves.where("NOT tests")):
+        terms.setdefault(term.text, term)
+    return tuple(t for t in weigh_terms(halves, tuple(terms.values())) if t.text in INSULTS or t.weights[0] >= LEAST_CHANCE)
 
 
 def _word_at(text: str, at: int) -> str:
@@ -87,30 +104,40 @@ def weigh_terms(samples: DataFrame, terms: tuple[Term, ...]) -> tuple[Term, ...]
 
     An insult counts as abuse until clean texts are seen to use it, however few texts there are and
     however few of them are toxic. A misspelt form has its term's weight less a fixed part, unless
-    it is a word that clean texts use.
+    it is a word that clean texts use. Learnt terms are weighed by the texts marked ``tests`` alone;
+    one that clean texts hold now and then counts from the number of uses at which most texts are toxic.
     """
     automaton = Automaton.compile(terms)
 
     def matches(texts: pa.Array) -> dict[str, object]:
         held = texts.to_pylist()
-        found: list[set[tuple[int, str]]] = [set() for _ in held]
+        found: list[Counter[tuple[int, str]]] = [Counter() for _ in held]
         for text, at, code in zip(*(x.tolist() for x in automaton.run(held))):
-            found[text].add((code, _word_at(held[text], at) if code % 2 else ""))
-        return {"found": pa.array([[{"code": c, "word": w} for c, w in sorted(f)] for f in found], pa.list_(pa.struct([("code", pa.int32()), ("word", pa.string())])))}
-
-    counted = map_text_blocks(samples, matches, {"found": "array<struct<code:int,word:string>>"}, carry=("label",)).select("label", F.inline("found"))
-    seen = counted.groupBy("code", "word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).collect()
-    uses = {r["code"] // 2: (r["toxic"], r["clean"]) for r in seen if r["code"] % 2 == 0}
+            found[text][code, _word_at(held[text], at) if code % 2 else ""] += 1
+        rows = [[{"code": c, "word": w, "uses": 1 if w else min(n, MOST_USES)} for (c, w), n in sorted(f.items())] for f in found]
+        return {"found": pa.array(rows, pa.list_(pa.struct([("code", pa.int32()), ("word", pa.string()), ("uses", pa.int32())])))}
+
+    counted = map_text_blocks(samples, matches, {"found": "array<struct<code:int,word:string,uses:int>>"}, carry=("label", "tests")).select(
+        "label", "tests", F.inline("found"))
+    seen = counted.groupBy("code", "word", "uses", "tests").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).collect()
+    insults = {i for i, t in enumerate(terms) if t.text in INSULTS}
     ordinary: dict[int, set[str]] = {}
+    texts: dict[int, list[tuple[int, int, int]]] = {}
     for r in seen:
-        if r["code"] % 2 and r["clean"]:
-            ordinary.setdefault(r["code"] // 2, set()).add(r["word"])
+        term, misspelt = divmod(r["code"], 2)
+        if misspelt and r["clean"]:
+            ordinary.setdefault(term, set()).add(r["word"])
+        elif not misspelt and (r["tests"] or term in insults):
+            texts.setdefault(term, []).append((r["uses"], r["toxic"], r["clean"]))
 
     def weighed(i: int, t: Term) -> Term:
-        toxic, clean = uses.get(i, (0, 0))
-        assumed, abuse = KNOWN if t.text in INSULTS else LEARNT
-        weight = (toxic + abuse) / (toxic + clean + assumed)
-        return Term(t.text, t.stem, (weight, MISSPELT * weight), frozenset(ordinary.get(i, ())))
+        assumed, abuse = KNOWN if i in insults else LEARNT
+        for uses in range(1, 2 if i in insults else MOST_USES + 1):
+            toxic, clean = (sum(x[k] for x in texts.get(i, ()) if x[0] >= uses) for k in (1, 2))
+            weight = (toxic + abuse) / (toxic + clean + assumed)
+            if weight >= LEAST_CHANCE:
+                break
+        return Term(t.text, t.stem, (weight, MISSPELT * weight), frozenset(ordinary.get(i, ())), uses)
 
     return tuple(weighed(i, t) for i, t in enumerate(terms))
 
@@ -118,19 +145,22 @@ def weigh_terms(samples: DataFrame, terms: tuple[Term, ...]) -> tuple[Term, ...]
 def score_texts(texts: list[str], automaton: Automaton, terms: tuple[Term, ...]) -> list[float]:
     """The chance that each text is toxic: one minus the chance that none of its terms is abuse.
 
-    Of each term the strongest match counts. Words that clean texts use don't count.
+    Of each term the strongest match counts, or the n-th strongest if it takes n uses; then only
+    those spelt right count. Words that clean texts use don't count.
     """
-    strongest: list[dict[int, float]] = [{} for _ in texts]
+    matches: list[dict[int, list[float]]] = [{} for _ in texts]
     for text, at, code in zip(*(x.tolist() for x in automaton.run(texts))):
         term = terms[code // 2]
-        if term.weights[0] >= LEAST_CHANCE and not (code % 2 and _word_at(texts[text], at) in term.ordinary):
+        ignored = code % 2 and (term.uses > 1 or _word_at(texts[text], at) in term.ordinary)
+        if term.weights[0] >= LEAST_CHANCE and not ignored:
             weight = term.weights[code % 2] * context_weight(texts[text], at, at + len(term.text))
-            strongest[text][code // 2] = max(weight, strongest[text].get(code // 2, 0.0))
+            matches[text].setdefault(code // 2, []).append(weight)
     scores = []
-    for found in strongest:
+    for found in matches:
         clean = 1.0
-        for weight in found.values():
-            clean *= 1 - min(weight, 0.999)
+        for term, weights in found.items():
+            if len(weights) >= terms[term].uses:
+                clean *= 1 - min(sorted(weights)[-terms[term].uses], 0.999)
         scores.append(1 - clean)
     return scores
 
