@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,9 @@ from staylens.llm.word_hashes import GOLDEN, text_bytes
 
 #: Splits text into the pieces within which tokens are merged.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Between an ASCII letter or digit and a space before a letter, one piece always ends.
-SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z])")
+#: A piece always ends before white space, and between a Chinese or Japanese mark and a letter.
+CUT = r"(?<=\S)(?=[ \n])|(?<=[。，、！？；：])(?=[\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5])"
+FIRST_CUT, LAST_CUT = regex.compile(CUT), regex.compile(CUT, regex.REVERSE)
 WINDOW, MEAN_CHUNK, CACHED_CHARS = 8, 1024, 3_000_000
 
 
@@ -99,12 +100,13 @@ class ChunkEncoder:
         for low, high in zip([0, *ends], [*ends, len(text)]):
             chunk = text[low:high].decode()
             # The join with the chunk before reaches to the first safe place in this one.
-            first = SAFE_CUT.search(chunk) if low else None
+            first = FIRST_CUT.search(chunk) if low else None
             if low and not first:
                 rest += chunk
                 continue
             start = first.start() if low else 0
-            stop = len(chunk) if high == len(text) else max(start, _last_safe_cut(chunk))
+            last = LAST_CUT.search(chunk) if high < len(text) else None
+            stop = max(start, last.start() if last else 0) if high < len(text) else len(chunk)
             if low:
                 tokens.append(self.once(rest + chunk[:start]))
             tokens.append(self.once(chunk[start:stop]))
@@ -114,15 +116,6 @@ class ChunkEncoder:
         return np.concatenate(tokens)
 
 
-def _last_safe_cut(chunk: str) -> int:
-    """The last place in ``chunk`` that no token crosses, or 0."""
-    at = len(chunk)
-    while (at := chunk.rfind(" ", 0, at)) > 0:
-        if SAFE_CUT.match(chunk, at):
-            return at
-    return 0
-
-
 @cache
 def _encoder(source: str) -> ChunkEncoder:
     return ChunkEncoder(load_encoding(source))
