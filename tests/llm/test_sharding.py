@@ -31,9 +31,20 @@ def test_only_oversized_buckets_split(spark):
         assert shards_of(docs, limit) == split(rows, limit)
 
 
-def test_repeated_rows_share_a_shard_and_empty_tables_have_none(spark):
-    docs = spark.createDataFrame([(1, "same text")] * 5 + [(None, None)], "doc_id long, text string")
-    found = assign_shards(docs, 20).collect()
-    assert len(found) == 6
-    assert {(r.shard_bits, r.shard_bytes) for r in found if r.doc_id == 1} == {(BITS, 45)}
-    assert assign_shards(docs.limit(0), 20).collect() == []
+def test_only_single_texts_exceed_the_limit(spark):
+    rows = [(1, "same text")] * 50 + [(None, None)] * 3 + [(i, "x" * (i % 30)) for i in range(200)] + [(7, "long " * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for step in (2, 5, 24):
+        found = assign_shards(docs, 40, step).collect()
+        assert sorted((r.doc_id or 0, r.bytes) for r in found) == sorted((i or 0, len(t or "")) for i, t in rows)
+        shards = {}
+        for r in found:
+            shards.setdefault((r.shard_bits, r.shard), []).append(r)
+        assert all(sum(r.bytes for r in held) == held[0].shard_bytes for held in shards.values())
+        assert all(held[0].shard_bytes <= 40 or sum(r.bytes > 0 for r in held) == 1 for held in shards.values())
+        names = {f"{shard:0{bits}b}" for bits, shard in shards}
+        assert len(names) == len(shards) and not any(name[:n] in names for name in names for n in range(1, len(name)))
+
+
+def test_empty_tables_have_no_shards(spark):
+    assert assign_shards(spark.createDataFrame([], "doc_id long, text string"), 20).collect() == []
