@@ -148,7 +148,7 @@ def inner_grid_task(alphas, n_folds: int, min_train: int, min_test: int):
             for alpha in sorted(alphas, reverse=True):
                 try:
                     beta = fit(X[~te], y[~te], family, alpha, a, beta0=beta)
-                except np.linalg.LinAlgError:  # this penalty gets no score from this fold
+                except (np.linalg.LinAlgError, ArithmeticError, ValueError):  # this penalty gets no score from this fold
                     beta = None
                     continue
                 pred = np.maximum(np.exp(X[te] @ beta), PRED_FLOOR)
@@ -162,6 +162,26 @@ def inner_grid_task(alphas, n_folds: int, min_train: int, min_test: int):
     return run
 
 
+def for_each_family_folds(task):
+    """Cogroup function: ``task`` over a run's rows once per family, with that family's inner folds by stay date."""
+    def run(rows: pd.DataFrame, dates: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame(columns=["hotel_id", "split_iter", "family", "inner_fold", "alpha", "mae"])
+        return pd.concat([
+            task(rows.assign(family=family, row_inner=rows["stay_date"].map(own.set_index("stay_date")["row_inner"])))
+            for family, own in dates.groupby("family")], ignore_index=True)
+    return run
+
+
+def for_each_plan_row(task, columns: list[str]):
+    """Cogroup function: ``task`` over a run's rows once per row of its plan, whose values are added as columns."""
+    def run(rows: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or plan.empty:
+            return pd.DataFrame(columns=columns)
+        return pd.concat([task(rows.assign(**fit)).astype(object) for fit in plan.to_dict("records")], ignore_index=True)
+    return run
+
+
 FIT_COLUMNS = ["hotel_id", "split_iter", "family", "kind", "stay_date", "lead_time", "y", "pred", "term_index",
                "beta", "pvalue", "ci_low", "ci_high", "deviance", "null_deviance", "deviance_r2", "mcfadden_r2",
                "aic", "bic", "nobs", "error"]

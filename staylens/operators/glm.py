@@ -108,14 +108,20 @@ def outer_dispersion(cc: DataFrame, runs: DataFrame) -> DataFrame:
     return negbin_dispersion(train, ["hotel_id", "split_iter"])
 
 
-def inner_folds(train: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> tuple[DataFrame, DataFrame]:
-    """Outer training rows once per family, and the inner fold of each of their stay dates."""
-    train = train.withColumn("family", F.explode(F.array(*[F.lit(f) for f in FAMILIES])))
-    inner_seed = (F.col("seed") + F.col("fold") + F.when(F.col("family") == "negbin", F.lit(100)).otherwise(F.lit(0)))
-    dates = train.select("hotel_id", "split_iter", "family", "seed", "fold", "stay_date").distinct()
-    dates = dates.withColumn("_iseed", inner_seed)
+def inner_dates(train: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
+    """The inner fold (row_inner) of each stay date in the outer training rows, per run and family."""
+    dates = train.select("hotel_id", "split_iter", "seed", "fold", "stay_date").distinct().withColumn(
+        "family", F.explode(F.array(*[F.lit(f) for f in FAMILIES])))
+    dates = dates.withColumn("_iseed", F.col("seed") + F.col("fold") + F.when(F.col("family") == "negbin", F.lit(100)).otherwise(F.lit(0)))
     inner = assign_folds(dates, ["hotel_id", "split_iter", "family"], F.col("_iseed"), settings.inner_splits)
-    return train, inner.select("hotel_id", "split_iter", "family", "stay_date", F.col("fold").alias("row_inner"))
+    return inner.select("hotel_id", "split_iter", "family", "stay_date", F.col("fold").alias("row_inner"))
+
+
+def _cogrouped(rows: DataFrame, plan: DataFrame):
+    """Each run's rows beside its small plan, which tells the fits apart; rows aren't copied per fit."""
+    keys, n = ["hotel_id", "split_iter"], task_partitions(rows)
+    plan = plan.toDF(*plan.columns)  # both sides may come from one table, which Spark can't tell apart
+    return rows.repartition(n, *keys).groupBy(*keys).cogroup(plan.repartition(n, *keys).groupBy(*keys))
 
 
 INNER_SCHEMA = "hotel_id string, split_iter int, family string, inner_fold int, alpha double, mae double"
@@ -127,16 +133,10 @@ def select_penalty(cc: DataFrame, runs: DataFrame, settings: EvaluationSettings
     smallest penalty and a NULL MAE."""
     ship_package(cc.sparkSession)
     train = cc.filter(~F.col("is_test")).join(runs.select("hotel_id", "split_iter"), ["hotel_id", "split_iter"], "left_semi")
-    train, inner = inner_folds(train, settings)
-    # One group per run and family holds its outer training rows once; the group function loops
-    # over the inner folds (skipping those under the minimum sizes) and the penalty grid.
-    tasks = train.join(inner, ["hotel_id", "split_iter", "family", "stay_date"]).select(
-        "hotel_id", "split_iter", "family", "row_inner", "x", "y")
-    keys = ["hotel_id", "split_iter", "family"]
-    tasks = tasks.repartition(task_partitions(tasks), *keys)
     fn = glm_fit.inner_grid_task(list(settings.alphas), settings.inner_splits, settings.inner_min_train,
                                  settings.inner_min_test)
-    scores = tasks.groupBy(*keys).applyInPandas(fn, INNER_SCHEMA)
+    scores = _cogrouped(train.select("hotel_id", "split_iter", "stay_date", "x", "y"), inner_dates(train, settings)).applyInPandas(
+        glm_fit.for_each_family_folds(fn), INNER_SCHEMA)
     mean = scores.groupBy("hotel_id", "split_iter", "family", "alpha").agg(F.avg("mae").alias("mae"))
     best = mean.groupBy("hotel_id", "split_iter", "family").agg(F.min(F.struct("mae", "alpha")).alias("b"))
     all_runs = runs.select("hotel_id", "split_iter").withColumn("family", F.explode(F.array(*[F.lit(f) for f in FAMILIES])))
@@ -156,13 +156,12 @@ def fit_glms(cc: DataFrame, runs: DataFrame, penalty: DataFrame, dispersion: Dat
     """Final penalised fit (test predictions) and unpenalised refit (coefficients, diagnostics)
     per run and family, as one generic table with a ``kind`` column."""
     ship_package(cc.sparkSession)
-    rows = cc.join(runs.select("hotel_id", "split_iter"), ["hotel_id", "split_iter"], "left_semi")
-    rows = rows.join(penalty, ["hotel_id", "split_iter"]).join(dispersion, ["hotel_id", "split_iter"], "left")
-    rows = rows.select("hotel_id", "split_iter", "family", "stay_date", "lead_time", "is_test", "x", "y",
-                       "alpha_selected", "nb_dispersion")
-    keys = ["hotel_id", "split_iter", "family"]
-    rows = rows.repartition(task_partitions(rows), *keys)
-    return rows.groupBy(*keys).applyInPandas(keep_errors(glm_fit.final_fit_task, keys, glm_fit.FIT_COLUMNS), FIT_SCHEMA)
+    rows = cc.join(runs.select("hotel_id", "split_iter"), ["hotel_id", "split_iter"], "left_semi").select(
+        "hotel_id", "split_iter", "stay_date", "lead_time", "is_test", "x", "y")
+    plan = penalty.join(dispersion, ["hotel_id", "split_iter"], "left").select(
+        "hotel_id", "split_iter", "family", "alpha_selected", "nb_dispersion")
+    fn = keep_errors(glm_fit.final_fit_task, ["hotel_id", "split_iter", "family"], glm_fit.FIT_COLUMNS)
+    return _cogrouped(rows, plan).applyInPandas(glm_fit.for_each_plan_row(fn, glm_fit.FIT_COLUMNS), FIT_SCHEMA)
 
 
 def glm_predictions(fits: DataFrame, family: str) -> DataFrame:

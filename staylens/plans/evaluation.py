@@ -188,9 +188,8 @@ class EvaluationRun:
             "hotel_id", F.lit("outer_fold").alias("gate"), "split_iter", "dataset_used", none.cast("string").alias("family"),
             none.cast("int").alias("inner_fold"), "train_rows", "test_rows", passed(s.min_train, s.min_test))
         train = self.complete_cases().where(~F.col("is_test")).join(self.glm_runs().select("hotel_id", "split_iter"), ["hotel_id", "split_iter"], "left_semi")
-        train, dates = glm.inner_folds(train, s)
         fit = ["hotel_id", "split_iter", "family"]
-        inner = train.join(dates, [*fit, "stay_date"]).groupBy(*fit, F.col("row_inner").alias("inner_fold")).agg(F.count(F.lit(1)).alias("test_rows"))
+        inner = train.join(glm.inner_dates(train, s), ["hotel_id", "split_iter", "stay_date"]).groupBy(*fit, F.col("row_inner").alias("inner_fold")).agg(F.count(F.lit(1)).alias("test_rows"))
         inner = inner.withColumn("train_rows", F.sum("test_rows").over(Window.partitionBy(*fit)) - F.col("test_rows")).select(
             "hotel_id", F.lit("inner_fold").alias("gate"), "split_iter", F.lit("complete_case").alias("dataset_used"), "family", "inner_fold",
             "train_rows", "test_rows", passed(s.inner_min_train, s.inner_min_test))

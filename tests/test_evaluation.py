@@ -126,6 +126,28 @@ def test_every_planned_fit_has_a_status(run):
     assert done == {(r.hotel_id, r.split_iter, r.model, r.dataset_used) for r in run[0].holdout().collect()}
 
 
+def test_penalty_has_the_lowest_mean_error_over_inner_folds(run):
+    r = run[0]
+    cases = r.complete_cases().where("NOT is_test")
+    folds = glm.inner_dates(cases, SETTINGS).toPandas()
+    cases, chosen = cases.toPandas(), r.penalty().collect()
+    assert {(c.split_iter, c.family) for c in chosen} == {(i, f) for i in cases["split_iter"].unique() for f in ("poisson", "negbin")}
+    for c in chosen[:4]:
+        own = cases[cases["split_iter"] == c.split_iter].merge(folds[folds["family"] == c.family], on=["split_iter", "stay_date"])
+        x, y = np.column_stack([np.ones(len(own)), np.stack(own["x"])]), own["y"].to_numpy()
+        means = {}
+        for alpha in SETTINGS.alphas:
+            errors = []
+            for fold in own["row_inner"].unique():
+                held = (own["row_inner"] == fold).to_numpy()
+                spread = glm_fit.dispersion(y[~held]) if c.family == "negbin" else None
+                beta = glm_fit.fit(x[~held], y[~held], c.family, alpha, spread)
+                errors.append(np.mean(np.abs(y[held] - np.exp(x[held] @ beta))))
+            means[alpha] = np.mean(errors)
+        assert c.inner_mae == pytest.approx(min(means.values()), rel=1e-5)
+        assert means[c.alpha_selected] == pytest.approx(c.inner_mae, rel=1e-5)
+
+
 def test_size_gates_count_the_rows_of_each_fold(run):
     gates = run[0].size_gates().collect()
     assert {(r.hotel_id, r.train_rows, r.passed) for r in gates if r.gate == "hotel"} == {("A", 480, True), ("B", 80, False)}
