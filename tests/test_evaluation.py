@@ -169,3 +169,8 @@ def test_a_failing_fit_leaves_the_others_in_place(spark):
     fits = glm.fit_glms(cases, runs, penalty, runs.withColumn("nb_dispersion", F.lit(1.0))).collect()
     assert [(r.kind, r.error.split(":")[0]) for r in fits if r.hotel_id == "bad"] == [("error", "ValueError")]
     assert sum(r.kind == "pred" for r in fits if r.hotel_id == "good") == 10
+
+
+def test_predictions_are_not_sent_whole_to_every_task(run):
+    plan = run[0].versus_baseline()._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
