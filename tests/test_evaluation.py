@@ -174,3 +174,8 @@ def test_a_failing_fit_leaves_the_others_in_place(spark):
 def test_predictions_are_not_sent_whole_to_every_task(run):
     plan = run[0].versus_baseline()._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_terms_are_not_sent_whole_to_every_task(run):
+    plan = run[0].glm_inference()._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [hotel_id" in plan
