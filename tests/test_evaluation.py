@@ -171,6 +171,12 @@ def test_a_failing_fit_leaves_the_others_in_place(spark):
     assert sum(r.kind == "pred" for r in fits if r.hotel_id == "good") == 10
 
 
+def test_modelling_rows_are_stored_once_for_all_splits(run):
+    shared = run[0].shared_cases()
+    assert shared.count() == shared.select("hotel_id", "stay_date", "lead_time").distinct().count()
+    assert shared.selectExpr("sum(size(train) + size(test))").first()[0] == run[0].complete_cases().count()
+
+
 def test_predictions_are_not_sent_whole_to_every_task(run):
     plan = run[0].versus_baseline()._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -137,3 +137,16 @@ def test_weighted_portfolio_and_sign_consistency(spark):
     assert r["weighted_wape"] == pytest.approx(0.3) and r["hotels_count"] == 2
     inf = spark.createDataFrame([("h", "M", "x", b) for b in [1.0, 2.0, -1.0, 0.0, None]], "hotel_id string, model string, term string, beta double")
     assert results.sign_consistency(inf).first()["sign_consistency"] == pytest.approx(2 / 3)
+
+
+@pytest.mark.parametrize("family", ["poisson", "negbin"])
+def test_fits_that_share_rows_equal_single_fits(family):
+    rng = np.random.default_rng(5)
+    X = np.column_stack([np.ones(400), rng.normal(4.5, 0.3, 400), rng.normal(size=(400, 3))])
+    y = rng.poisson(np.exp(0.3 + 0.2 * X[:, 2])).astype(float)
+    train = rng.random((400, 4)) < 0.7
+    alpha, a = np.array([1e-4, 1e-3, 1e-2, 1e-1]), None if family == "poisson" else np.array([0.1, 0.2, 0.5, 2.0])
+    together = glm_fit.fit_each(X, y, train, alpha, family, a)
+    for k in range(4):
+        alone = glm_fit.fit(X[train[:, k]], y[train[:, k]], family, alpha[k], None if a is None else a[k])
+        assert np.allclose(together[:, k], alone, atol=1e-7)
