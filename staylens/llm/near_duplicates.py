@@ -9,10 +9,11 @@ whose sets have a Jaccard similarity of at least the threshold, by prefixes of a
   candidates, a longer prefix with more required matches is cheaper.
 * A pair is compared in full only if it shares enough prefix shingles for both.
 
-Only components are asked for, so pairs inside one component need no comparison. Each round
-compares classes with one other class per shared shingle and joins what is similar; a group of
-thousands of near copies collapses after a linear number of comparisons. The last step takes all
-remaining pairs across components, so no link between components is lost.
+Only components are asked for, so pairs inside one component need no comparison. Where many classes
+share a shingle, each round compares them with one class per shingle and joins what is similar; a
+group of thousands of near copies collapses after a linear number of comparisons. The last step takes
+all remaining pairs across components, so no link between components is lost. Parity bits tell apart
+most texts of large groups that are alike but not similar enough, before their shingles are counted.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ THRESHOLD_PERCENT = 75
 RANKED_SHINGLES = 1 << 17
 MOST_MATCHES = 8
 COMPARISON_COST = 4
+#: From so many classes on, a shingle's classes are first compared with one of them.
+CROWD = 16
+#: Texts of a few hundred words need so many to differ visibly when they are not similar enough.
+PARITY_BITS = 1024
 BITMAP_BITS = 1 << 24
 SET_KEY = {"n": "bigint", "print_a": "bigint", "print_b": "bigint"}
 
@@ -87,14 +92,14 @@ def _prints(shingles: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
 
 
 def _parity_bits(own: np.ndarray) -> np.ndarray:
-    """256 bits, each set if an odd number of shingles falls on it. Shingles of both sets cancel
+    """Bits that are each set if an odd number of shingles falls on it. Shingles of both sets cancel
     out, so two sets differ in at least as many shingles as their bits."""
-    return np.packbits(np.bincount(own & 255, minlength=256) & 1).view(np.int64)
+    return np.packbits(np.bincount(own & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).view(np.int64)
 
 
 def signatures(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """One row per document: doc_id, n (size of its set), two fingerprints of the set, its prefix
-    and the number of matches that the prefix asks for."""
+    """One row per document: doc_id, n (size of its set), two fingerprints of the set, its prefix,
+    the number of matches that the prefix asks for and, if frequent shingles are in it, parity bits."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     by_value = np.argsort(frequent.value)
@@ -114,7 +119,7 @@ def signatures(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
             chosen.append(_prefix(own[places < 0], frequent.value[order], 2.0 + order, percent))
         return {**_prints(shingles, offsets),
                 "matches": np.array([k for *_, k in chosen], np.int32), "rare": _lists([p for p, *_ in chosen]),
-                "frequent": _lists([p for _, p, _ in chosen]), "bits": _lists([_parity_bits(shingles[a:b]) for a, b in cuts])}
+                "frequent": _lists([p for _, p, _ in chosen]), "bits": _lists([_parity_bits(shingles[a:b]) if len(p) else shingles[:0] for (a, b), (_, p, _) in zip(cuts, chosen)])}
 
     new = {**SET_KEY, "matches": "int", "rare": "array<bigint>", "frequent": "array<bigint>", "bits": "array<bigint>"}
     return map_text_blocks(texts_of(docs), sign, new)
@@ -172,51 +177,69 @@ def _sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _needed(percent: int) -> Column:
-    """How many prefix shingles a pair (x.a, y.b) must share to be similar enough.
+    """How many prefix shingles a pair of classes x and y must share to be similar enough.
 
     Shared shingles outside both prefixes are at most what lies beyond the prefix that ends first.
     """
-    whole = F.ceil(percent * (F.col("x.a_n") + F.col("y.b_n")) / (100 + percent))
-    return F.greatest(F.least("x.a_matches", "y.b_matches"), whole - F.greatest("x.a_rest", "y.b_rest"))
+    whole = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
+    return F.greatest(F.least("x.matches", "y.matches"), whole - F.greatest("x.rest", "y.rest"))
 
 
-def _with_open(rows: DataFrame) -> DataFrame:
-    """``rows`` with the number of rows of the same class, the most that it can share with another."""
-    return rows.join(rows.groupBy("class").agg(F.count(F.lit(1)).alias("open")), "class")
+def _may_be_similar(percent: int) -> Column:
+    """Whether classes x and y are in different components and their figures allow a link.
+
+    Sets of too different sizes are never similar, and many texts hold a small part of another.
+    """
+    return (F.col("x.component") != F.col("y.component")) & (
+        100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (F.least("x.open", "y.open") >= _needed(percent))
+
+
+def _differ_too_much(percent: int) -> Column:
+    """Whether the parity bits of x and y rule out a link; false where one has none."""
+    differ = sum(F.bit_count(F.get("x.bits", F.lit(i)).bitwiseXOR(F.get("y.bits", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    return F.coalesce((100 + percent) * differ > (100 - percent) * (F.col("x.n") + F.col("y.n")), F.lit(False))
+
+
+def _with_components(rows: DataFrame, components: DataFrame | None) -> DataFrame:
+    if components is None:
+        return rows.withColumn("component", F.col("class"))
+    named = components.select(F.col("node").alias("class"), "component")
+    return rows.join(named, "class", "left").withColumn("component", F.coalesce("component", "class"))
 
 
 def link_classes(docs: DataFrame, classes: DataFrame, percent: int, rounds: int) -> DataFrame:
     """The component (its smallest class) of each class that is similar to another one."""
     rare = classes.select("class", F.explode("rare").alias("shingle"))
     # Only rare shingles are counted in windows; a frequent one may stand in a third of all documents.
-    holders = rare.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("holders > 1").drop("holders")
-    held = materialize(holders.unionByName(classes.select("class", F.explode("frequent").alias("shingle"))), "shared-shingles")
+    holders = rare.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("holders > 1").select(
+        "class", "shingle", (F.col("holders") >= CROWD).alias("crowded"))
+    frequent = classes.select("class", F.explode("frequent").alias("shingle"), F.lit(True).alias("crowded"))
+    held = materialize(holders.unionByName(frequent), "shared-shingles")
     rest = F.col("n") - F.size("rare") - F.size("frequent")
     figures = classes.select("class", "n", "matches", rest.alias("rest")).join(held.groupBy("class").agg(F.count(F.lit(1)).alias("open")), "class")
-    # The text that others were copied from has few shingles of its own: the best one to compare with.
-    shared = materialize(held.join(figures.withColumn("central", F.col("open") / (F.col("n") - F.col("rest"))), "class"), "weighted-shingles")
+    shared = materialize(held.join(figures, "class"), "weighted-shingles")
 
     links = components = None
+    carried = ["class", "component", "n", "matches", "rest", "open"]
     for step in range(rounds + 1):
-        rows = shared.withColumn("component", F.col("class")) if components is None else shared.join(
-            components.select(F.col("node").alias("class"), "component"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-        carried = ["class", "component", "n", "matches", "rest", "open"] + (["bits"] if step == rounds else [])
-        side = lambda name: F.struct(*[F.col(c).alias(f"{name}_{c}" if c != "class" else name) for c in carried])
-        one = F.max_by(side("b") if step < rounds else F.lit(None), F.struct(F.col("central") if step % 2 == 0 else F.lit(0.0), F.xxhash64("class", F.lit(step))))
-        across = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), one.alias("y")).where("low < high")
-        # Sets of too different sizes are never similar, and many texts hold a small part of another.
-        apart = (F.col("x.a_component") != F.col("y.b_component")) & (
-            100 * F.least("x.a_n", "y.b_n") >= percent * F.greatest("x.a_n", "y.b_n")) & (
-            F.least("x.a_open", "y.b_open") >= _needed(percent))
+        rows = _with_components(shared, components)
+        crowds = rows.where("crowded")
+        across = [F.min("component").alias("low"), F.max("component").alias("high")]
         if step < rounds:
-            pairs = rows.select("shingle", side("a").alias("x")).join(across, "shingle").where(apart)
+            # The text that others were copied from has few shingles of its own: the best one to compare with.
+            central = F.col("open") / (F.col("n") - F.col("rest")) if step % 2 == 0 else F.lit(0.0)
+            one = F.max_by(F.struct(*carried), F.struct(central, F.xxhash64("class", F.lit(step)))).alias("y")
+            chosen = crowds.groupBy("shingle").agg(*across, one).where("low < high")
+            pairs = crowds.select("shingle", F.struct(*carried).alias("x")).join(chosen, "shingle").where(_may_be_similar(percent))
         else:  # what is left: every pair of classes in different components
-            left = materialize(_with_open(rows.drop("open").join(across.select("shingle"), "shingle", "left_semi")), "open-shingles")
-            left = left.join(classes.select("class", "bits"), "class")
-            differ = sum(F.bit_count(F.get("x.a_bits", F.lit(i)).bitwiseXOR(F.get("y.b_bits", F.lit(i)))) for i in range(4))
-            apart &= (100 + percent) * differ <= (100 - percent) * (F.col("x.a_n") + F.col("y.b_n"))
-            pairs = left.select("shingle", side("a").alias("x")).join(left.select("shingle", side("b").alias("y")), "shingle").where(apart & (F.col("x.a") < F.col("y.b")))
-        counted = pairs.groupBy("x.a", "y.b", _needed(percent).alias("needed")).count()
+            apart = crowds.groupBy("shingle").agg(*across).where("low < high")
+            bits = classes.where(F.size("bits") > 0).select("class", "bits")
+            crowds = crowds.join(apart.select("shingle"), "shingle", "left_semi").join(bits, "class", "left")
+            left = materialize(rows.where("NOT crowded").unionByName(crowds, allowMissingColumns=True), "open-shingles")
+            side = F.struct(*carried, "bits")  # equal on both sides, so rows are shuffled once
+            pairs = left.select("shingle", side.alias("x")).join(left.select("shingle", side.alias("y")), "shingle").where(
+                (F.col("x.class") < F.col("y.class")) & _may_be_similar(percent) & ~_differ_too_much(percent))
+        counted = pairs.groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"), _needed(percent).alias("needed")).count()
         likely = materialize(counted.where("count >= needed").select("a", "b"), "likely-pairs")
         if not likely.isEmpty():
             wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
-from staylens.llm import word_hashes
+from staylens.llm import near_duplicates, word_hashes
 from staylens.llm.exact_dedup import DigestIndex, deduplicate, drop_exact_copies
 from staylens.llm.near_duplicates import drop_near_copies, near_duplicate_components
 from staylens.session import work_path
@@ -67,6 +68,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == _components(texts) | {906: (0, 906)}
 
 
+def test_large_groups_of_copies_equal_brute_force(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(400)]
+    base, texts = rng.choices(vocabulary, k=150), {}
+    for number in range(40):  # made-up copies of one text, about half of them too different to be linked
+        texts[number] = " ".join(w if rng.random() > 0.025 else rng.choice(vocabulary) for w in base)
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_components(docs).collect()}
+    assert found == _components(texts) and len({c for _, c in found.values()}) > 1
+
+
+def test_parity_bits_tell_apart_texts_that_are_alike_but_not_enough():
+    rng = np.random.default_rng(2)
+    whole = rng.integers(-2**63, 2**63 - 1, 484)
+    a, b = whole[:395], whole[89:]  # 306 of 484 shingles in common: 63 %
+    differ = sum(int(x).bit_count() for x in (near_duplicates._parity_bits(a) ^ near_duplicates._parity_bits(b)).view(np.uint64))
+    assert differ <= 2 * 89 and 175 * differ > 25 * (len(a) + len(b))
+
+
 def test_near_copies_go_whatever_their_ids(spark):
     text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "wv")
     rows = [(4, text, "a", 0), (2, text + " end", "b", 0), (2, "unrelated", "c", 0), (None, "other", "d", 0), (None, other, "e", 0), (None, other + " x", "f", 0), (2, None, "g", 0)]
