@@ -18,8 +18,8 @@ from staylens.functions import glm_fit
 from staylens.functions.calendar import calendar_columns
 from staylens.operators.cleaning import OWN_SERIES
 from staylens.operators.evaluation import BASELINE_MODEL, metric_aggregates
-from staylens.operators.glm import MODELS, task_partitions
-from staylens.session import ship_package
+from staylens.operators.glm import MODELS
+from staylens.session import ship_package, task_partitions
 
 PENALTY = 1e-4
 MAX_LEAD = 7

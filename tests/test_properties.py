@@ -106,3 +106,13 @@ def test_approximate_lead_quantiles_are_near_their_exact_ranks(spark, folder):
             target = q * (n - 1)
             ranks = [i for i, x in enumerate(values) if x == row[col]]
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n + 1e-9, (hotel, col)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_versions_are_sorted_in_a_given_number_of_parts_after_the_shuffle(spark, folder):
+    plan = plan_of(baseline.latest_reservation_version(spark, folder))
+    assert "SortAggregate" in plan and "SortAggregate" not in plan.partition("Exchange")[2]
+    assert "REPARTITION_BY_NUM" in plan
