@@ -116,3 +116,10 @@ def test_versions_are_sorted_in_a_given_number_of_parts_after_the_shuffle(spark,
     plan = plan_of(baseline.latest_reservation_version(spark, folder))
     assert "SortAggregate" in plan and "SortAggregate" not in plan.partition("Exchange")[2]
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_price_series_meet_their_grid_without_a_join(spark, folder):
+    parts = BaselineInputs(spark, folder).parts()
+    plan = plan_of(parts.cleaned_competitors)
+    assert "REPARTITION_BY_NUM" in plan and "Join [hotel_id#" in plan and ", series#" not in "".join(
+        line for line in plan.splitlines() if "Join [" in line)
