@@ -177,6 +177,12 @@ def test_modelling_rows_are_stored_once_for_all_splits(run):
     assert shared.selectExpr("sum(size(train) + size(test))").first()[0] == run[0].complete_cases().count()
 
 
+def test_cases_are_counted_before_each_split_gets_a_row(run):
+    r = run[0]
+    plan = glm.glm_runs(r.shared_cases(), r.split_columns(), SETTINGS)._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate(keys=[hotel_id" in plan.partition("Generate inline")[2]
+
+
 def test_predictions_are_not_sent_whole_to_every_task(run):
     plan = run[0].versus_baseline()._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
