@@ -150,3 +150,13 @@ def test_fits_that_share_rows_equal_single_fits(family):
     for k in range(4):
         alone = glm_fit.fit(X[train[:, k]], y[train[:, k]], family, alpha[k], None if a is None else a[k])
         assert np.allclose(together[:, k], alone, atol=1e-7)
+
+
+def test_fits_may_start_from_coefficients_of_their_own():
+    X, y, _ = planted(500, seed=6)
+    train = np.random.default_rng(7).random((500, 2)).repeat(2, axis=1) < 0.7
+    alpha = np.array([1e-4, 1e-1, 1e-4, 1e-1])
+    cold = glm_fit.fit_each(X, y, train, alpha, "poisson")
+    near = glm_fit.fit_each(X, y, train, alpha, "poisson", start=cold[:, ::-1])
+    far = glm_fit.fit_each(X, y, train, alpha, "poisson", start=np.linspace(-2, 2, 16).reshape(4, 4))
+    assert np.allclose(near, cold, atol=1e-8) and np.allclose(far, cold, atol=1e-8)
